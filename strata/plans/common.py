@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import logs as ops
-from strata.session import ensure_utc, table_path
+from strata.session import ensure_utc, storage_root, table_path
 from strata.sources.lines import read_lines, with_value
 
 CRAWLER_LOG = "crawler_log"
@@ -33,3 +33,11 @@ def valid_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mentions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Repository mentions of the valid records, one per (file, line_no)."""
     return ops.repo_mentions(valid_logs(spark, data_dir), strict=strict)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once to the shared checkpoint folder and cut its lineage, for
+    inputs that a plan reads more than once (and to survive executor loss
+    without recomputing the scan)."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)

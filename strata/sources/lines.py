@@ -41,10 +41,16 @@ def with_value(lines: DataFrame) -> DataFrame:
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
-    """One row per (file, line_no).  Copies are identical, so any survivor is right.
-    Spark plans this as a partial (map-side) dedupe followed by a hash shuffle
-    on the line key, which spreads evenly however skewed the content is."""
-    return df.dropDuplicates(LINE_KEY)
+    """One row per (file, line_no).
+
+    Rows sharing (file, line_no) are exact copies, and every column here is a
+    deterministic function of the line, so distinct rows of the projected
+    columns are exactly one per line key.  A plain distinct plans as a hash
+    aggregate with map-side dedupe (no sort, no string aggregation buffers),
+    and its shuffle is keyed by the unique line key, so it spreads evenly
+    however skewed the content is.  Callers project to the columns they need
+    first, so the shuffle carries only those."""
+    return df.distinct()
 
 
 def nonempty_lines(lines: DataFrame) -> DataFrame:
