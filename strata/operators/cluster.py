@@ -105,24 +105,33 @@ def init_centroids(pts: DataFrame, k: int, seed: int, id_cols: list[str]) -> Dat
     return first.select((F.row_number().over(w) - 1).cast("int").alias("cluster"), F.col("features").alias("centroid"), *id_cols)
 
 
-def _dist2(features: Column, centroid: list[float]) -> Column:
-    terms = [(F.get(features, d) - F.lit(float(c))) * (F.get(features, d) - F.lit(float(c))) for d, c in enumerate(centroid)]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def nearest(features: Column, centroids: list[list[float]]) -> Column:
-    """struct(dist2, cluster) of the nearest centroid; ties to the lowest cluster."""
-    cands = [F.struct(_dist2(features, c).alias("dist2"), F.lit(j).alias("cluster")) for j, c in enumerate(centroids)]
-    return F.array_min(F.array(*cands))
+def _dist2_sql(features: str, centroid: list[float]) -> str:
+    """Squared distance to one centroid as unrolled SQL arithmetic; written as
+    text so a large k x d expression costs one call to build, and it runs
+    inside whole-stage code generation."""
+    terms = []
+    for k, c in enumerate(centroid):
+        diff = f"(element_at({features}, {k + 1}) - CAST({float(c)!r} AS DOUBLE))"
+        terms.append(f"{diff} * {diff}")
+    return "(" + " + ".join(terms) + ")"
+
+
+def nearest(features: Column | str, centroids: list[list[float]]) -> Column:
+    """struct(dist2, cluster) of the nearest centroid; ties to the lowest
+    cluster (struct order compares dist2, then cluster)."""
+    name = features if isinstance(features, str) else "features"
+    cands = ", ".join(
+        f"named_struct('dist2', {_dist2_sql(name, c)}, 'cluster', {j})" for j, c in enumerate(centroids)
+    )
+    return F.expr(f"array_min(array({cands}))")
 
 
 def distances(pts: DataFrame, centroids: list[list[float]], id_cols: list[str]) -> DataFrame:
     """One row per (point, cluster) with the squared distance (k literal centroids)."""
-    cands = [F.struct(F.lit(j).alias("cluster"), _dist2(F.col("features"), c).alias("dist2")) for j, c in enumerate(centroids)]
-    return pts.select(*id_cols, F.inline(F.array(*cands)))
+    cands = ", ".join(
+        f"named_struct('cluster', {j}, 'dist2', {_dist2_sql('features', c)})" for j, c in enumerate(centroids)
+    )
+    return pts.select(*id_cols, F.inline(F.expr(f"array({cands})")))
 
 
 def assign(pts: DataFrame, centroids: list[list[float]], id_cols: list[str]) -> DataFrame:
@@ -140,10 +149,10 @@ def _cluster_sums(pts: DataFrame, current: list[list[float]], previous: list[lis
     """One pass: per cluster of the current assignment, point count, per-
     dimension sums and cost, plus how many points changed cluster since the
     previous centroids' assignment."""
-    near = nearest(F.col("features"), current)
+    near = nearest("features", current)
     cols = [near["cluster"].alias("cluster"), near["dist2"].alias("dist2"), "features"]
     if previous is not None:
-        cols.append(nearest(F.col("features"), previous)["cluster"].alias("prev"))
+        cols.append(nearest("features", previous)["cluster"].alias("prev"))
     staged = pts.select(*cols)
     changed = F.count_if(F.col("cluster") != F.col("prev")) if previous is not None else F.lit(0)
     aggs = [F.count(F.lit(1)).alias("size"), F.sum("dist2").alias("cost"), changed.alias("changed")]
@@ -195,7 +204,7 @@ def fit(
     at the end, and a rerun resumes from the last saved state."""
     spark = pts.sparkSession
     d = len(init[0])
-    current, previous, iterations = [list(c) for c in init], None, 0
+    current, previous, iterations = [[float(x) for x in c] for c in init], None, 0
     if model_dir:
         state = _load_state(spark, model_dir)
         if state:
@@ -232,6 +241,7 @@ def centroid_frame(spark, centroids: list[list[float]]) -> DataFrame:
 def update(pts: DataFrame, centroids: list[list[float]]) -> DataFrame:
     """One update step: new centroid = mean of assigned points; empty clusters
     keep their centroid with size 0."""
+    centroids = [[float(x) for x in c] for c in centroids]
     d = len(centroids[0])
     rows = {r.cluster: r for r in _cluster_sums(pts, centroids, None, d)}
     out = []
