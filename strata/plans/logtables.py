@@ -24,7 +24,11 @@ def load_log_table(lines: DataFrame, out_dir: str) -> DataFrame:
     ``out_dir/quarantine`` (file, line_no, line, reason).  The parsed lines are
     persisted once for both writes; overwrite mode makes reruns replace
     rather than duplicate."""
-    spark = lines.sparkSession
+    write_log_parts(lines, f"{out_dir}/valid", f"{out_dir}/quarantine")
+    return read_log_table(lines.sparkSession, out_dir)
+
+
+def write_log_parts(lines: DataFrame, valid_path: str, quarantine_path: str) -> None:
     parsed = ops.split_lines(with_value(lines).where(F.length("value") > 0))
     ok = F.col("ts").isNotNull() & F.col("rest").isNotNull()
     tagged = dedupe_lines(
@@ -34,17 +38,16 @@ def load_log_table(lines: DataFrame, out_dir: str) -> DataFrame:
         )
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(tagged.where("_ok").select(*ops.TABLE_COLUMNS), f"{out_dir}/valid", ["log_date"])
+        write_table(tagged.where("_ok").select(*ops.TABLE_COLUMNS), valid_path, ["log_date"])
         write_table(
             tagged.where("NOT _ok").select(
                 "file", "line_no", F.col("value").alias("line"),
                 F.when(F.col("rest").isNotNull(), F.lit("time")).otherwise(F.lit("fields")).alias("reason"),
             ),
-            f"{out_dir}/quarantine",
+            quarantine_path,
         )
     finally:
         tagged.unpersist()
-    return read_log_table(spark, out_dir)
 
 
 def read_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -77,7 +80,8 @@ def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:
 def incremental_load(lines: DataFrame, table_dir: str) -> int | None:
     """Append the files of ``lines`` not yet loaded into the table at table_dir.
 
-    A batch writes its valid rows and quarantine under ``batch=<b>`` folders
+    A batch writes its valid rows and quarantine under ``valid/batch=<b>`` and
+    ``quarantine/batch=<b>`` folders
     (overwrite, so a half-written batch from a stopped run is replaced), and
     only then records its files in ``_commits/batch=<b>``.  Readers see
     committed batches only, so a run stopped at any point is invisible and
@@ -93,7 +97,7 @@ def incremental_load(lines: DataFrame, table_dir: str) -> int | None:
         if new_files.isEmpty():
             return None
         fresh = lines.join(new_files, "file", "left_semi")
-        load_log_table(fresh, f"{table_dir}/_staging/batch={batch}")
+        write_log_parts(fresh, f"{table_dir}/valid/batch={batch}", f"{table_dir}/quarantine/batch={batch}")
         new_files.write.mode("overwrite").parquet(f"{table_dir}/_commits/batch={batch}")
     finally:
         new_files.unpersist()
@@ -101,12 +105,12 @@ def incremental_load(lines: DataFrame, table_dir: str) -> int | None:
 
 
 def read_incremental_table(spark: SparkSession, table_dir: str, part: str = "valid") -> DataFrame:
+    """Rows of committed batches only (partition pruning on batch)."""
     batches = _committed_batches(spark, table_dir)
     if not batches:
         return spark.createDataFrame([], "file string, line_no bigint, log_date date, debug_level string, ts timestamp, "
                                          "download_id string, retrieval_stage string, rest string")
-    paths = [f"{table_dir}/_staging/batch={b}/{part}" for b in batches]
-    return spark.read.option("basePath", f"{table_dir}/_staging/batch={batches[0]}/{part}").parquet(*paths)
+    return spark.read.parquet(f"{table_dir}/{part}").where(F.col("batch").isin(batches))
 
 
 def log_incremental_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
