@@ -19,7 +19,10 @@ def anchored_pairs(toks: Column) -> Column:
     """first token + ' ' + each later token (empty for fewer than two tokens)."""
     n = F.size(toks)
     later = F.slice(toks, F.lit(2), F.greatest(n - 1, F.lit(0)))
-    return F.when(n >= 2, F.transform(later, lambda w: F.concat(F.get(toks, 0), F.lit(" "), w))).otherwise(
+    # The first token is repeated outside the lambda, so the lambda never
+    # re-evaluates the token expression per element.
+    firsts = F.array_repeat(F.get(toks, 0), F.greatest(n - 1, F.lit(0)))
+    return F.when(n >= 2, F.zip_with(firsts, later, lambda a, b: F.concat(a, F.lit(" "), b))).otherwise(
         F.array().cast("array<string>")
     )
 
