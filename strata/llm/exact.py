@@ -27,7 +27,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import keep, read
+from strata.llm.tables import read
+from strata.sources.tables import keep
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: A chunk ends after the first of these pairs past its least length, or at its greatest length.

@@ -1,25 +1,17 @@
-"""Reading corpus tables and keeping intermediate ones."""
+"""Reading corpus tables and choosing rows of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import new_work_dir, table_path
+from strata.session import table_path
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write df once to the shared folder and read it back: later steps reuse
-    it, and a lost executor costs no recomputation of what led to it."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """Whether crc32 of a key, written as text, leaves the given remainder."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
