@@ -88,6 +88,11 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A fixed 64-bit hash of each byte."""
+    return _byte_values(False)[data]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -143,16 +148,6 @@ def gram_hashes(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return range_hashes(w.hash, at, at + size), at
 
 
-def byte_hashes(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each string of ``size`` bytes inside one row, and its start."""
-    n = len(block.data) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    row = np.repeat(np.arange(block.rows, dtype=np.int32), np.diff(block.offsets))
-    at = np.flatnonzero(row[:n] == row[size - 1 :])
-    return range_hashes(_byte_values(False)[block.data], at, at + size), at
-
-
 def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Mask over n positions of those inside any range start:end."""
     step = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
