@@ -122,8 +122,8 @@ class Words:
         return np.diff(self.first)
 
 
-def words(block: Block, alphabet: np.ndarray, lower: bool = False) -> Words:
-    """Maximal runs of bytes of ``alphabet``; with ``lower``, A-Z and a-z hash alike."""
+def _edges(block: Block, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each maximal run of bytes of ``alphabet`` inside one row."""
     inside = alphabet[block.data]
     n = len(inside)
     cut = np.zeros(n + 1, bool)
@@ -132,8 +132,16 @@ def words(block: Block, alphabet: np.ndarray, lower: bool = False) -> Words:
     before[1:] = inside
     after = np.zeros(n + 1, bool)
     after[:-1] = inside
-    starts = np.flatnonzero(after & (~before | cut))
-    ends = np.flatnonzero(before & (~after | cut))
+    return np.flatnonzero(after & (~before | cut)), np.flatnonzero(before & (~after | cut))
+
+
+def word_counts(block: Block, alphabet: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(_edges(block, alphabet)[0], block.offsets))
+
+
+def words(block: Block, alphabet: np.ndarray, lower: bool = False) -> Words:
+    """Maximal runs of bytes of ``alphabet``; with ``lower``, A-Z and a-z hash alike."""
+    starts, ends = _edges(block, alphabet)
     first = np.searchsorted(starts, block.offsets)
     row = np.repeat(np.arange(block.rows), np.diff(first))
     return Words(starts, ends, row, range_hashes(_byte_values(lower)[block.data], starts, ends), first)
