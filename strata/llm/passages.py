@@ -23,6 +23,8 @@ from strata.llm import arrays
 from strata.sources.tables import keep
 
 _PLACE_BITS = 24
+#: Stands for all windows of a text.
+_WHOLE = 0xFFFFFFFF
 
 
 @dataclass
@@ -131,6 +133,14 @@ def _contents(marked: DataFrame, units: Units) -> DataFrame:
     return marked.select("id", "text", "anchors").mapInArrow(run, f"anchor bigint, id {marked.schema['id'].dataType.simpleString()}, places array<int>, content binary")
 
 
+def _whole_copies(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """(id) of the texts that equal one with a smaller key: they repeat as a whole
+    and take no part in the search."""
+    digests = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.unhex(F.sha2(F.col(text).cast("binary"), 256)).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keep(digests.join(first, "digest").where("id > first").select("id").distinct(), "copies")
+
+
 Search = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]]
 
 
@@ -141,10 +151,12 @@ def with_repeats(docs: DataFrame, units: Units, search: Search, within: bool, ke
     ``search`` gets the segments of whole anchors, sorted by anchor, id and place, and
     yields ids, first windows and numbers of windows.  With ``within``, repeats
     inside one text count too."""
+    copies = _whole_copies(docs, key, text)
     anchors = _anchors(docs, key, text, units)
-    repeated = F.sum("n") > 1 if within else F.min("id") < F.max("id")
-    shared = keep(anchors.groupBy("anchor").agg(repeated.alias("repeated")).where("repeated").select("anchor"), "anchors")
-    marks = keep(anchors.select("anchor", "id").join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")), "marks")
+    repeated = anchors.groupBy("anchor").agg(F.sum("n" if within else F.lit(1)).alias("n")).where("n > 1")
+    shared = keep(repeated.select("anchor"), "anchors")
+    marks = anchors.select("anchor", "id").join(shared, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    marks = keep(marks.join(copies, "id", "left_anti"), "marks")
     # Both joins below read the texts dealt by id, so Spark shuffles them once.
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).repartition("id")
     dealt = _contents(texts.join(marks, "id"), units).repartition("anchor").sortWithinPartitions("anchor", "id", "places")
@@ -154,11 +166,15 @@ def with_repeats(docs: DataFrame, units: Units, search: Search, within: bool, ke
             yield pa.record_batch([ids, pa.array(first.astype(np.int64) << 32 | n.astype(np.int64))], ["id", "repeat"])
 
     found = dealt.mapInArrow(run, f"id {dealt.schema['id'].dataType.simpleString()}, repeat bigint")
+    found = found.unionAll(copies.select("id", F.lit(_WHOLE).alias("repeat")))
     return texts.join(found.groupBy("id").agg(F.collect_list("repeat").alias("repeats")), "id", "left")
 
 
-def removed(repeats: pa.Array, first_unit: np.ndarray, n: int, window: int) -> np.ndarray:
-    """Mask of the units of a block that repeated windows cover; first_unit is each row's first."""
+def removed(repeats: pa.Array, bounds: np.ndarray, window: int) -> np.ndarray:
+    """Mask of the units of a block that repeated windows cover; row i has the units bounds[i] to bounds[i + 1] - 1."""
     packed = repeats.flatten().to_numpy()
-    start = (packed >> 32) + np.repeat(first_unit, repeats.value_lengths().fill_null(0).to_numpy())
-    return arrays.covered(start, start + (packed & 0xFFFFFFFF) + window - 1, n)
+    row = np.repeat(np.arange(len(repeats)), repeats.value_lengths().fill_null(0).to_numpy())
+    start = (packed >> 32) + bounds[row]
+    whole = np.where(bounds[row + 1] - bounds[row] >= window, bounds[row + 1], start)
+    end = np.where(packed == _WHOLE, whole, start + (packed & 0xFFFFFFFF) + window - 1)
+    return arrays.covered(start, end, int(bounds[-1]))

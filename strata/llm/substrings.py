@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", t
             n_words, n_removed, kept = [], [], []
             for block in arrays.blocks(batch.column(1)):
                 w = arrays.words(block, arrays.NOT_SPACE)
-                gone = passages.removed(batch.column(2).slice(block.first, block.rows), w.first[:-1], len(w.hash), window)
+                gone = passages.removed(batch.column(2).slice(block.first, block.rows), w.first, window)
                 data = block.data.tobytes()
                 for row, (a, b) in enumerate(zip(w.first[:-1].tolist(), w.first[1:].tolist())):
                     own = data[block.offsets[row] : block.offsets[row + 1]].split()

@@ -121,7 +121,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", t
         for batch in batches:
             n_bytes, n_removed, n_spans, kept = [], [], [], []
             for block in arrays.blocks(batch.column(1)):
-                gone = passages.removed(batch.column(2).slice(block.first, block.rows), block.offsets[:-1], len(block.data), window)
+                gone = passages.removed(batch.column(2).slice(block.first, block.rows), block.offsets, window)
                 for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
                     own = gone[a:b]
                     n_bytes.append(b - a)
