@@ -135,7 +135,7 @@ def find(docs: DataFrame, phrases: list[Broadcast], key: str = "doc_id", text: s
         merged = merged.unionAll(other)
 
     def union(column: str):
-        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))
 
     return merged.groupBy(key).agg(F.max("n_words").alias("n_words"), union("hit_words").alias("hit_words"), union("items").alias("items"))
 
