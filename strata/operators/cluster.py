@@ -44,7 +44,7 @@ def split_measurements(lines: DataFrame, n_features: int = 6) -> DataFrame:
         "file", "line_no", "value", F.size("_f").alias("_nf"), feats.alias("features"),
         F.get(F.col("_f"), n_features).alias("label"),
     )
-    bad_num = F.exists(F.col("features"), lambda x: x.isNull() | F.isnan(x))
+    bad_num = F.exists(F.col("features"), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     reason = F.when(F.col("_nf") != n_features + 1, F.lit("fields")).when(bad_num, F.lit("number"))
     return typed.withColumn("reason", reason)
 
@@ -168,20 +168,23 @@ class KMeansResult:
     iterations: int
 
 
-def _save_state(spark, model_dir, centroids, previous, iterations):
+def _save_state(spark, model_dir, centroids, previous, iterations, init):
     rows = [
-        (j, [float(x) for x in c], [float(x) for x in previous[j]] if previous else None, iterations)
+        (j, [float(x) for x in c], [float(x) for x in previous[j]] if previous else None, iterations, [float(x) for x in init[j]])
         for j, c in enumerate(centroids)
     ]
-    df = spark.createDataFrame(rows, "cluster int, centroid array<double>, previous array<double>, iterations int")
+    df = spark.createDataFrame(rows, "cluster int, centroid array<double>, previous array<double>, iterations int, init array<double>")
     write_snapshot(df.coalesce(1), model_dir)
 
 
-def _load_state(spark, model_dir):
+def _load_state(spark, model_dir, init):
+    """Saved state of a fit from the same initial centroids; None if there is none."""
     snap = latest_snapshot(spark, model_dir)
     if snap is None:
         return None
     rows = spark.read.parquet(snap).orderBy("cluster").collect()
+    if "init" not in rows[0] or [list(r.init) for r in rows] != [[float(x) for x in c] for c in init]:
+        return None
     cur = [list(r.centroid) for r in rows]
     prev = [list(r.previous) for r in rows] if rows and rows[0].previous is not None else None
     return cur, prev, rows[0].iterations
@@ -201,12 +204,13 @@ def fit(
     cluster keeps its centroid); stop after max_iter updates.  Each iteration
     is one Spark job over the cached points whose shuffle is k rows per task.
     With model_dir, the centroids are saved every ``save_every`` updates and
-    at the end, and a rerun resumes from the last saved state."""
+    at the end, and a rerun from the same initial centroids resumes from the
+    last saved state; with others it starts anew."""
     spark = pts.sparkSession
     d = len(init[0])
     current, previous, iterations = [[float(x) for x in c] for c in init], None, 0
     if model_dir:
-        state = _load_state(spark, model_dir)
+        state = _load_state(spark, model_dir, init)
         if state:
             current, previous, iterations = state
     while True:
@@ -221,9 +225,9 @@ def fit(
             new.append([r[f"s{k}"] / r.size for k in range(d)] if r is not None and r.size > 0 else list(c))
         previous, current, iterations = current, new, iterations + 1
         if model_dir and iterations % save_every == 0:
-            _save_state(spark, model_dir, current, previous, iterations)
+            _save_state(spark, model_dir, current, previous, iterations, init)
     if model_dir:
-        _save_state(spark, model_dir, current, previous, iterations)
+        _save_state(spark, model_dir, current, previous, iterations, init)
     sizes = [int(by_cluster[j].size) if j in by_cluster else 0 for j in range(len(current))]
     costs = [float(by_cluster[j].cost) if j in by_cluster else 0.0 for j in range(len(current))]
     return KMeansResult(current, sizes, costs, iterations)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.logs import LOG_FIELDS
+from strata.operators.logs import LOG_FIELDS, TABLE_SCHEMA
 
 INDEX_FIELDS = ("debug_level", "ts", "download_id", "retrieval_stage")
 BUCKETS = 64
@@ -49,10 +49,16 @@ def write_index(records: DataFrame, field: str, path: str, buckets: int = BUCKET
     )
 
 
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """All posting rows; repo is null in an index of plain records.  The declared
+    schema keeps an index without any posting readable."""
+    return spark.read.schema(f"{TABLE_SCHEMA}, repo string, key string, bucket int").parquet(path)
+
+
 def lookup(spark: SparkSession, path: str, value: str, buckets: int = BUCKETS) -> DataFrame:
     """Posting rows of one key, reading only its bucket's partition."""
     b = spark.range(1).select(bucket_of(F.lit(value), buckets)).first()[0]
-    return spark.read.parquet(path).where((F.col("bucket") == F.lit(b)) & (F.col("key") == F.lit(value)))
+    return read_index(spark, path).where((F.col("bucket") == F.lit(b)) & (F.col("key") == F.lit(value)))
 
 
 def postings_arrays(index: DataFrame) -> DataFrame:

@@ -17,6 +17,10 @@ from strata.sources.lines import LINE_KEY, dedupe_lines, with_value
 LOG_FIELDS = ["debug_level", "ts", "download_id", "retrieval_stage", "rest"]
 LOG_COLUMNS = ["file", "line_no"] + LOG_FIELDS
 TABLE_COLUMNS = ["file", "line_no", "log_date"] + LOG_FIELDS
+TABLE_SCHEMA = (
+    "file string, line_no bigint, log_date date, debug_level string, ts timestamp, "
+    "download_id string, retrieval_stage string, rest string"
+)
 
 
 def _pieces(value: Column) -> dict[str, Column]:
@@ -136,6 +140,12 @@ def repo_mentions(logs: DataFrame, strict: bool = False) -> DataFrame:
 # --- counts ----------------------------------------------------------------
 
 
+def once(df: DataFrame, **values: Column) -> DataFrame:
+    """One row per line with only the given values, so that removing repeated
+    lines shuffles these and not the whole record."""
+    return dedupe_lines(df.select(*LINE_KEY, *[v.alias(k) for k, v in values.items()]))
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row with n, also on empty input."""
     return df.agg(F.count(F.lit(1)).cast("long").alias("n"))
@@ -160,9 +170,9 @@ def stage_repo_row_count(logs: DataFrame, stage: str = "api_client.rb") -> DataF
 def client_request_counts(logs: DataFrame) -> DataFrame:
     """HTTP requests and failed requests per client (partial aggregation
     absorbs the hot client before the shuffle)."""
-    return http_requests(logs).groupBy("download_id").agg(
-        F.count(F.lit(1)).alias("n_requests"),
-        F.count_if(L.is_failed_request(F.col("rest"))).cast("long").alias("n_failed"),
+    requests = once(http_requests(logs), download_id=F.col("download_id"), failed=L.is_failed_request(F.col("rest")))
+    return requests.groupBy("download_id").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count_if("failed").cast("long").alias("n_failed")
     )
 
 
@@ -174,15 +184,16 @@ def client_failure_rates(counts: DataFrame) -> DataFrame:
 
 
 def failed_counts(logs: DataFrame) -> DataFrame:
-    return http_requests(logs, failed_only=True).groupBy("download_id").agg(F.count(F.lit(1)).alias("n"))
+    failed = once(http_requests(logs, failed_only=True), download_id=F.col("download_id"))
+    return failed.groupBy("download_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def hourly_activity(logs: DataFrame) -> DataFrame:
-    return logs.groupBy(L.utc_hour(F.col("ts")).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return once(logs, hour=L.utc_hour(F.col("ts"))).groupBy("hour").agg(F.count(F.lit(1)).alias("n"))
 
 
 def repo_counts(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy("repo").agg(F.count(F.lit(1)).alias("n"))
+    return once(mentions, repo=F.col("repo")).groupBy("repo").agg(F.count(F.lit(1)).alias("n"))
 
 
 def client_distinct_repos(mentions: DataFrame, client: str) -> DataFrame:
@@ -203,10 +214,10 @@ def top_k(df: DataFrame, key: str, count_col: str, k: int = 1, out_count: str =
 
 
 def failed_status_counts(logs: DataFrame) -> DataFrame:
-    status = F.regexp_extract(F.col("rest"), r"Status code: ([0-9]+)", 1)
+    """Per client and status: the integer right after the first 'Status code: ', else null."""
+    status = F.regexp_extract(F.col("rest"), r"(?s)^.*?Status code: ([0-9]*)", 1)
     return (
-        http_requests(logs, failed_only=True)
-        .select("download_id", F.when(status != "", status.try_cast("int")).alias("status"))
+        once(http_requests(logs, failed_only=True), download_id=F.col("download_id"), status=F.when(status != "", status.try_cast("int")))
         .groupBy("download_id", "status")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -214,15 +225,15 @@ def failed_status_counts(logs: DataFrame) -> DataFrame:
 
 def daily_client_activity(logs: DataFrame) -> DataFrame:
     failed = L.is_http_request(F.col("retrieval_stage"), F.col("rest")) & L.is_failed_request(F.col("rest"))
-    return logs.groupBy("download_id", L.utc_date(F.col("ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(failed).cast("long").alias("n_failed")
+    days = once(logs, download_id=F.col("download_id"), day=L.utc_date(F.col("ts")), failed=failed)
+    return days.groupBy("download_id", "day").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if("failed").cast("long").alias("n_failed")
     )
 
 
 def repo_daily_activity(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy("repo", L.utc_date(F.col("ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("rest").contains("Failed")).cast("long").alias("n_failed")
-    )
+    days = once(mentions, repo=F.col("repo"), day=L.utc_date(F.col("ts")), failed=F.col("rest").contains("Failed"))
+    return days.groupBy("repo", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").cast("long").alias("n_failed"))
 
 
 def api_quota_low_points(logs: DataFrame) -> DataFrame:

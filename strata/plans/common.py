@@ -35,6 +35,12 @@ def mentions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
     return ops.repo_mentions(valid_logs(spark, data_dir), strict=strict)
 
 
+def repeated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records as read, repeated lines included, for jobs that remove them
+    after narrowing or that don't mind them."""
+    return ops.valid_records(log_values(spark, data_dir), dedupe=False)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write df once to the shared checkpoint folder and cut its lineage, for
     inputs that a plan reads more than once (and to survive executor loss

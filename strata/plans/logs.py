@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import approx as approx_ops
 from strata.operators import logs as ops
-from strata.plans.common import CRAWLER_LOG, log_values, mentions, raw_lines, valid_logs
+from strata.plans.common import CRAWLER_LOG, log_values, mentions, raw_lines, repeated_logs, valid_logs
 from strata.sources.lines import LINE_KEY, dedupe_lines, nonempty_lines
 
 LOG_OUT = ops.LOG_COLUMNS
@@ -70,35 +70,35 @@ def log_repo_mentions_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.client_request_counts(valid_logs(spark, data_dir))
+    return ops.client_request_counts(repeated_logs(spark, data_dir))
 
 
 def client_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.client_failure_rates(ops.client_request_counts(valid_logs(spark, data_dir)))
+    return ops.client_failure_rates(ops.client_request_counts(repeated_logs(spark, data_dir)))
 
 
 def log_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.hourly_activity(valid_logs(spark, data_dir))
+    return ops.hourly_activity(repeated_logs(spark, data_dir))
 
 
 def repo_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.repo_counts(mentions(spark, data_dir))
+    return ops.repo_counts(ops.repo_mentions(repeated_logs(spark, data_dir)))
 
 
 def client_distinct_repos(spark: SparkSession, data_dir: str, client: str = "crawler-13") -> DataFrame:
-    return ops.client_distinct_repos(mentions(spark, data_dir), client)
+    return ops.client_distinct_repos(ops.repo_mentions(repeated_logs(spark, data_dir)), client)
 
 
 def top_client_http(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    return ops.top_k(ops.client_request_counts(valid_logs(spark, data_dir)), "download_id", "n_requests", k)
+    return ops.top_k(ops.client_request_counts(repeated_logs(spark, data_dir)), "download_id", "n_requests", k)
 
 
 def top_client_failed(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    return ops.top_k(ops.failed_counts(valid_logs(spark, data_dir)), "download_id", "n", k)
+    return ops.top_k(ops.failed_counts(repeated_logs(spark, data_dir)), "download_id", "n", k)
 
 
 def top_repo(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    return ops.top_k(ops.repo_counts(mentions(spark, data_dir)), "repo", "n", k)
+    return ops.top_k(ops.repo_counts(ops.repo_mentions(repeated_logs(spark, data_dir))), "repo", "n", k)
 
 
 def log_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +106,15 @@ def log_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.failed_status_counts(valid_logs(spark, data_dir))
+    return ops.failed_status_counts(repeated_logs(spark, data_dir))
 
 
 def daily_client_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.daily_client_activity(valid_logs(spark, data_dir))
+    return ops.daily_client_activity(repeated_logs(spark, data_dir))
 
 
 def repo_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.repo_daily_activity(mentions(spark, data_dir))
+    return ops.repo_daily_activity(ops.repo_mentions(repeated_logs(spark, data_dir)))
 
 
 def api_quota_low_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +126,11 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_repos_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_ops.distinct_per_group(mentions(spark, data_dir), "download_id", "repo")
+    return approx_ops.distinct_per_group(ops.repo_mentions(repeated_logs(spark, data_dir)), "download_id", "repo")
 
 
 def approx_hourly_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_ops.hourly_distinct(valid_logs(spark, data_dir), "download_id")
+    return approx_ops.hourly_distinct(repeated_logs(spark, data_dir), "download_id")
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def write_log_parts(lines: DataFrame, valid_path: str, quarantine_path: str) ->
 
 
 def read_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/valid").select(*ops.TABLE_COLUMNS)
+    return spark.read.schema(ops.TABLE_SCHEMA).parquet(f"{out_dir}/valid").select(*ops.TABLE_COLUMNS)
 
 
 def log_to_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,9 +108,9 @@ def read_incremental_table(spark: SparkSession, table_dir: str, part: str = "val
     """Rows of committed batches only (partition pruning on batch)."""
     batches = _committed_batches(spark, table_dir)
     if not batches:
-        return spark.createDataFrame([], "file string, line_no bigint, log_date date, debug_level string, ts timestamp, "
-                                         "download_id string, retrieval_stage string, rest string")
-    return spark.read.parquet(f"{table_dir}/{part}").where(F.col("batch").isin(batches))
+        return spark.createDataFrame([], ops.TABLE_SCHEMA)
+    schema = ops.TABLE_SCHEMA if part == "valid" else "file string, line_no bigint, line string, reason string"
+    return spark.read.schema(f"{schema}, batch int").parquet(f"{table_dir}/{part}").where(F.col("batch").isin(batches))
 
 
 def log_incremental_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -133,7 +133,7 @@ def inverted_index(spark: SparkSession, data_dir: str, field: str = "download_id
     idx.check_field(field)
     out = new_work_dir(spark, f"index_{field}")
     idx.write_index(_valid(spark, data_dir), field, out)
-    return idx.postings_arrays(spark.read.parquet(out))
+    return idx.postings_arrays(idx.read_index(spark, out))
 
 
 def inverted_index_distinct(spark: SparkSession, data_dir: str, field: str = "download_id") -> DataFrame:
@@ -204,7 +204,7 @@ def time_range_lookup(
     lo = F.to_timestamp(F.lit(start + " +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
     hi = F.to_timestamp(F.lit(end + " +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
     return (
-        spark.read.parquet(out)
+        spark.read.schema(ops.TABLE_SCHEMA).parquet(out)
         .where((F.col("log_date") >= F.lit(start[:10]).cast("date")) & (F.col("log_date") <= F.lit(end[:10]).cast("date")))
         .where((F.col("ts") >= lo) & (F.col("ts") < hi))
         .select(*ops.LOG_COLUMNS)

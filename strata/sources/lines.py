@@ -9,7 +9,6 @@ was shipped twice), so (file, line_no) identifies a line.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,21 +24,11 @@ LINE_SCHEMA = T.StructType(
 LINE_KEY = ["file", "line_no"]
 
 
-def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read a line table (Parquet) with the declared three-column schema.
-
-    Large inputs arrive as many files and row groups and are split by the
-    scan.  An input that the scan would read in fewer tasks than the cluster
-    has cores (one big row group, one gzip file) is spread by a hash of its
-    line key and kept (memory, spilling to disk): the cached relation stops
-    the optimizer from pushing the parsing filters back into the single scan
-    task, and every job reading the same table shares the one cache entry.
-    Lost cache blocks are recomputed from the scan."""
-    df = spark.read.schema(LINE_SCHEMA).parquet(path)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target, *LINE_KEY).persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a line table (Parquet, one file or a folder of them) with the
+    declared three-column schema.  Nothing is cached: every call sees the files
+    that are there by then."""
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def strip_cr(col: Column) -> Column:
