@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.functions import logline as L
+from strata.operators.graph import connected_components
 from strata.operators.joins import skew_aware_join
 from strata.sources.lines import strip_cr
 
@@ -80,6 +82,47 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_id(rows)
 
 
+def merge_versions(versions: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge catalog rows into a table with one row per id and updated_at (null
+    being a value of its own), taken from the later file name, then the larger
+    line number.  Any order or split of the inputs gives the same table."""
+    cols = CATALOG_COLUMNS
+    rows = updates.where("id IS NOT NULL").select(*cols)
+    rows = rows if versions is None else versions.select(*cols).unionByName(rows)
+    latest = F.max_by(F.struct(*[c for c in cols if c not in ("id", "updated_at")]), F.struct("file", "line_no"))
+    return rows.groupBy("id", "updated_at").agg(latest.alias("_row")).select("id", "updated_at", "_row.*")
+
+
+def validity_periods(versions: DataFrame) -> DataFrame:
+    """Versions with the period in which each was valid; the current one has no end."""
+    order = Window.partitionBy("id").orderBy(F.col("updated_at").asc_nulls_first())
+    return versions.select(
+        "id", F.col("updated_at").alias("valid_from"), F.lead("updated_at").over(order).alias("valid_to"),
+        "url", "owner_id", "name", "language", "created_at", "forked_from", "deleted", "repo",
+    )
+
+
+def fork_families(current: DataFrame) -> DataFrame:
+    """(family, id, repo) of catalog repositories that forks connect, through any
+    number of steps, with at least one other.  A family is named by its smallest id."""
+    known = current.where("id IS NOT NULL").select("id", "repo", "forked_from")
+    links = known.where("forked_from IS NOT NULL").select(F.col("id").alias("a"), F.col("forked_from").alias("b"))
+    members = known.join(connected_components(links), F.col("id") == F.col("node")).select("component", "id", "repo")
+    named = members.groupBy("component").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("n_repos"))
+    return members.join(named.where("n_repos > 1"), "component").select("family", "n_repos", "id", "repo")
+
+
+def family_activity(families: DataFrame, repo_totals: DataFrame) -> DataFrame:
+    """Mentions and failures per family.  ``repo_totals`` has one row (repo, n,
+    n_failed) per repository; one that several members share counts once."""
+    repos = families.groupBy("family", "repo").agg(F.max("n_repos").alias("n_repos"))
+    return repos.join(repo_totals, "repo", "left").groupBy("family").agg(
+        F.max("n_repos").alias("n_repos"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_mentions"),
+        F.coalesce(F.sum("n_failed"), F.lit(0)).alias("n_failed"),
+    )
+
+
 def catalog_log_join(catalog: DataFrame, mentions: DataFrame) -> DataFrame:
     """Every (catalog row, mention row) pair with equal repo; nulls never match.
     Hot repositories are salted on the mention side."""

@@ -61,6 +61,18 @@ def top_pairs(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "pair", "n")
 
 
+def pair_association(counts: DataFrame, min_n: int = 5) -> DataFrame:
+    """Lift of each adjacent pair seen at least ``min_n`` times: its count relative
+    to what its words' counts in first and second place would give by chance.
+    Rarer pairs still count towards the words.  ``counts`` is read several times."""
+    words = counts.select("pair", "n", F.substring_index("pair", " ", 1).alias("first"), F.substring_index("pair", " ", -1).alias("second"))
+    first = words.groupBy("first").agg(F.sum("n").cast("double").alias("n_first"))
+    second = words.groupBy("second").agg(F.sum("n").cast("double").alias("n_second"))
+    total = counts.agg(F.sum("n").cast("double")).scalar()
+    lift = F.col("n") * total / (F.col("n_first") * F.col("n_second"))
+    return words.where(F.col("n") >= min_n).join(first, "first").join(second, "second").select("pair", "n", lift.alias("lift"))
+
+
 def write_counts_text(counts: DataFrame, key: str, path: str) -> None:
     """Write 'key TAB count' lines, sorted by key within each output file.
     Fails when the folder already exists (errorifexists)."""

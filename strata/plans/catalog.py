@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import catalog as ops
 from strata.operators import logs as log_ops
-from strata.plans.common import REPO_CATALOG, materialize, mentions, raw_lines
+from strata.plans.common import REPO_CATALOG, materialize, mentions, raw_lines, repeated_logs
 from strata.session import new_work_dir
 from strata.sources.tables import latest_snapshot, write_snapshot, write_table
 
@@ -54,6 +55,32 @@ def catalog_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_catalog(spark, new_work_dir(spark, "catalog_current"), catalog_rows(spark, data_dir))
 
 
+def update_history(spark: SparkSession, table_dir: str, rows: DataFrame) -> DataFrame:
+    """Merge catalog rows into the table of all versions at table_dir (new
+    snapshot), and return every version with its period."""
+    prev = latest_snapshot(spark, table_dir)
+    merged = ops.merge_versions(spark.read.parquet(prev) if prev else None, rows)
+    return ops.validity_periods(spark.read.schema(merged.schema).parquet(write_snapshot(merged, table_dir)))
+
+
+def catalog_history(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Full history of every catalog repository.  Without a table to update, a new
+    one is started from all files but the last, which is merged as an update."""
+    rows = catalog_rows(spark, data_dir)
+    if table_dir:
+        return update_history(spark, table_dir, rows)
+    table_dir, last = new_work_dir(spark, "catalog_history"), rows.agg(F.max("file")).first()[0]
+    update_history(spark, table_dir, rows.where(F.col("file") < F.lit(last)))
+    return update_history(spark, table_dir, rows.where(F.col("file") == F.lit(last)))
+
+
+def fork_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawler activity per family of repositories connected by forks."""
+    daily = log_ops.repo_daily_activity(log_ops.repo_mentions(repeated_logs(spark, data_dir)))
+    totals = daily.groupBy("repo").agg(F.sum("n").alias("n"), F.sum("n_failed").alias("n_failed"))
+    return ops.family_activity(ops.fork_families(materialize(current_catalog(spark, data_dir))), totals)
+
+
 def catalog_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All catalog/mention pairs on equal repo.  The mentions are materialized
     once, because the salted join reads them twice (hot-key count and join)."""

@@ -9,6 +9,7 @@ from strata.session import ensure_utc, storage_root, table_path
 from strata.sources.lines import read_lines, with_value
 
 CRAWLER_LOG = "crawler_log"
+API_CLIENT_LOG = "api_client_log"
 REPO_CATALOG = "repo_catalog_csv"
 SENTENCES = "sentence_tsv"
 MATRIX = "matrix_tsv"

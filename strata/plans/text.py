@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import text as ops
-from strata.plans.common import SENTENCES, raw_lines, valid_logs
+from strata.plans.common import SENTENCES, materialize, raw_lines, valid_logs
 from strata.session import new_work_dir
 from strata.sources.tables import write_table
 
@@ -43,6 +43,11 @@ def top_bigrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return ops.top_pairs(ops.pair_counts(_sentences(spark, data_dir), "sentence"), k)
 
 
+def word_pair_association(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """Adjacent word pairs scored by how far they exceed chance, to find fixed phrases."""
+    return ops.pair_association(materialize(bigram_counts(spark, data_dir)), min_n)
+
+
 def log_message_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent word pairs over the messages of valid log records."""
     return ops.pair_counts(valid_logs(spark, data_dir).select("rest"), "rest", mode="adjacent")
