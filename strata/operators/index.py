@@ -39,9 +39,8 @@ def bucket_of(key: Column, buckets: int = BUCKETS) -> Column:
 def write_index(records: DataFrame, field: str, path: str, buckets: int = BUCKETS) -> None:
     check_field(field)
     keyed = records.withColumn("key", key_text(field)).withColumn("bucket", bucket_of(F.col("key"), buckets))
-    n = records.sparkSession.sparkContext.defaultParallelism
     (
-        keyed.repartitionByRange(n, "bucket", "key", "file", "line_no")
+        keyed.repartitionByRange("bucket", "key", "file", "line_no")
         .sortWithinPartitions("bucket", "key", "file", "line_no")
         .write.mode("overwrite")
         .partitionBy("bucket")

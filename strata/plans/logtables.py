@@ -141,12 +141,20 @@ def inverted_index_distinct(spark: SparkSession, data_dir: str, field: str = "do
     return idx.distinct_postings(_valid(spark, data_dir), field)
 
 
-def index_lookup(spark: SparkSession, data_dir: str, field: str = "download_id", value: str = "crawler-13") -> DataFrame:
-    """One key's records, read from the written index's single bucket."""
+def build_index(spark: SparkSession, data_dir: str, field: str = "download_id", path: str | None = None) -> str:
+    """Write the index of the log on one field and return its path, for any number of lookups."""
     idx.check_field(field)
-    out = new_work_dir(spark, f"index_{field}")
-    idx.write_index(_valid(spark, data_dir), field, out)
-    return idx.lookup(spark, out, value).select(*ops.LOG_COLUMNS)
+    path = path or new_work_dir(spark, f"index_{field}")
+    idx.write_index(_valid(spark, data_dir), field, path)
+    return path
+
+
+def index_lookup(
+    spark: SparkSession, data_dir: str, field: str = "download_id", value: str = "crawler-13", index: str | None = None
+) -> DataFrame:
+    """One key's records, read from the single bucket that holds them.  ``index`` is
+    the path that ``build_index`` returned for the field; without it a new index is built."""
+    return idx.lookup(spark, index or build_index(spark, data_dir, field), value).select(*ops.LOG_COLUMNS)
 
 
 def index_preview(spark: SparkSession, data_dir: str, field: str = "download_id", n: int = 10) -> DataFrame:
