@@ -136,7 +136,7 @@ def catalog_log_join(catalog: DataFrame, mentions: DataFrame) -> DataFrame:
         "repo", F.col("file").alias("cat_file"), F.col("line_no").alias("cat_line_no"),
         "id", "name", "language", "deleted",
     )
-    j = skew_aware_join(m, c, "repo", salt_cols=["log_file", "log_line_no"])
+    j = skew_aware_join(m, c, "repo")
     return j.select(
         "repo", "cat_file", "cat_line_no", "id", "name", "language", "deleted",
         "log_file", "log_line_no", "download_id", "ts", "rest",

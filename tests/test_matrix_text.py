@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import matrix as M
 from strata.operators import text as T
-from strata.operators.joins import skew_aware_join
+from strata.operators.joins import hot_keys, skew_aware_join
 
 
 def _m(spark, cells):
@@ -56,18 +56,22 @@ def test_power_is_exact(spark):
 def test_top_k_per_row_matches_brute_force(spark):
     sims = [(i, j, math.cos(i * 7 + j)) for i in range(5) for j in range(40) if i != j]
     df = spark.createDataFrame(sims, "i bigint, j bigint, cosine double")
-    got = {(r.i, r.rank): r.j for r in M.top_k_per_row(df, 3, salts=4).collect()}
+    got = {(r.i, r.rank): r.j for r in M.top_k_per_row(df, 3).collect()}
     for i in range(5):
         best = sorted([s for s in sims if s[0] == i], key=lambda s: (-s[2], s[1]))[:3]
         assert [got[(i, k + 1)] for k in range(3)] == [b[1] for b in best]
 
 
 def test_skew_aware_join_equals_plain_join(spark):
-    big = spark.createDataFrame([("hot", n) for n in range(300)] + [("a", 1), ("b", 2), (None, 3)], "k string, x bigint")
-    other = spark.createDataFrame([("hot", "h1"), ("hot", "h2"), ("a", "a1"), (None, "n")], "k string, y string")
-    got = sorted(skew_aware_join(big, other, "k", hot_share=0.1, salts=8).select("k", "x", "y").collect())
-    want = sorted(big.join(other, "k").select("k", "x", "y").collect())
-    assert got == want and len(got) == 601
+    """With a key that is hot on the left, on the right, or on both sides."""
+    few = [("a", 1), ("b", 2), (None, 3)]
+    many = few + [("hot", n) for n in range(300)]
+    for left, right in ((many, few + [("hot", 7)]), (few + [("hot", 7)], many), (many, many)):
+        a, b = spark.createDataFrame(left, "k string, x bigint"), spark.createDataFrame(right, "k string, y bigint")
+        got = sorted(skew_aware_join(a, b, "k", hot_share=0.1, least_pairs=10).select("k", "x", "y").collect())
+        assert got == sorted(a.join(b, "k").select("k", "x", "y").collect()) and len(got) >= 302
+        (grid,) = hot_keys(a, b, "k", hot_share=0.1, least_pairs=10).collect()
+        assert grid.k == "hot" and grid._rows * grid._columns >= 10
 
 
 def test_pair_modes(spark):
