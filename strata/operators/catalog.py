@@ -123,9 +123,9 @@ def family_activity(families: DataFrame, repo_totals: DataFrame) -> DataFrame:
     )
 
 
-def catalog_log_join(catalog: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Every (catalog row, mention row) pair with equal repo; nulls never match.
-    Hot repositories are salted on the mention side."""
+def catalog_log_join(catalog: DataFrame, mentions: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Every (catalog row, mention row) pair with equal repo, hot repositories being
+    split.  Nulls never match, unless null_safe makes them equal to each other."""
     m = mentions.select(
         "repo",
         F.col("file").alias("log_file"),
@@ -136,7 +136,12 @@ def catalog_log_join(catalog: DataFrame, mentions: DataFrame) -> DataFrame:
         "repo", F.col("file").alias("cat_file"), F.col("line_no").alias("cat_line_no"),
         "id", "name", "language", "deleted",
     )
-    j = skew_aware_join(m, c, "repo")
+    if null_safe:
+        # A key that is never null: the repository after a mark, or nothing.
+        same = F.coalesce(F.concat(F.lit("="), F.col("repo")), F.lit(""))
+        j = skew_aware_join(m.withColumn("_same", same), c.withColumn("_same", same).drop("repo"), "_same")
+    else:
+        j = skew_aware_join(m, c, "repo")
     return j.select(
         "repo", "cat_file", "cat_line_no", "id", "name", "language", "deleted",
         "log_file", "log_line_no", "download_id", "ts", "rest",

@@ -63,10 +63,10 @@ def point_rejects(lines: DataFrame, n_features: int = 6) -> DataFrame:
 
 def header_names(lines: DataFrame, n_features: int = 6) -> list[str]:
     """Feature names from the header lines (line 1 of each file); all files
-    must agree.  Collects the distinct header texts only."""
-    heads = [r[0] for r in lines.where(F.col("line_no") == 1).select(strip_cr(F.col("line"))).distinct().collect()]
+    must agree.  A second header text is enough to tell that they don't."""
+    heads = [r[0] for r in lines.where(F.col("line_no") == 1).select(strip_cr(F.col("line"))).distinct().take(2)]
     if len(heads) != 1:
-        raise ValueError(f"files disagree on the header: {heads!r}")
+        raise ValueError(f"files need one common header, found for example {heads!r}")
     names = heads[0].split(",")
     return [n.strip() for n in names[:n_features]]
 

@@ -131,10 +131,12 @@ def http_requests(logs: DataFrame, failed_only: bool = False) -> DataFrame:
     return logs.where(cond)
 
 
-def repo_mentions(logs: DataFrame, strict: bool = False) -> DataFrame:
-    """Records that mention a repository, with its owner/name key; null keys dropped."""
+def repo_mentions(logs: DataFrame, strict: bool = False, keep_null: bool = False) -> DataFrame:
+    """Records that mention a repository, with its owner/name key; null keys are
+    dropped unless keep_null is set."""
     key = L.repo_key_strict(F.col("rest")) if strict else L.repo_key(F.col("rest"))
-    return logs.where(L.mentions_repo(F.col("rest"))).withColumn("repo", key).where(F.col("repo").isNotNull())
+    keyed = logs.where(L.mentions_repo(F.col("rest"))).withColumn("repo", key)
+    return keyed if keep_null else keyed.where(F.col("repo").isNotNull())
 
 
 # --- counts ----------------------------------------------------------------

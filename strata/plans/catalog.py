@@ -81,13 +81,14 @@ def fork_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.family_activity(ops.fork_families(materialize(current_catalog(spark, data_dir))), totals)
 
 
-def catalog_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All catalog/mention pairs on equal repo.  The mentions are materialized
-    once, because the salted join reads them twice (hot-key count and join)."""
+def catalog_log_join(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
+    """All catalog/mention pairs on equal repo; with null_safe, rows whose address
+    names no repository pair up too.  The mentions are materialized once, because
+    the join reads them to count hot keys as well."""
     m = materialize(
-        mentions(spark, data_dir).select("repo", "file", "line_no", "download_id", "ts", "rest")
+        mentions(spark, data_dir, keep_null=null_safe).select("repo", "file", "line_no", "download_id", "ts", "rest")
     )
-    return ops.catalog_log_join(catalog_rows(spark, data_dir), m)
+    return ops.catalog_log_join(catalog_rows(spark, data_dir), m, null_safe)
 
 
 def catalog_join_report(spark: SparkSession, data_dir: str) -> DataFrame:

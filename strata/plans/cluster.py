@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cluster as ops
-from strata.plans.common import MEASUREMENTS, raw_lines, valid_logs
+from strata.plans.common import MEASUREMENTS, materialize, raw_lines, valid_logs
 from strata.session import new_work_dir
 from strata.sources.tables import write_table
 
@@ -79,9 +79,9 @@ def kmeans_fit(
 
 
 def _fitted_assignment(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42):
-    pts = _points(spark, data_dir)
-    res = fit_points(pts, k, seed, POINT_ID)
-    return pts, res
+    """Points, parsed once and written, and the clusters fitted to them."""
+    pts = materialize(_points(spark, data_dir))
+    return pts, fit_points(pts, k, seed, POINT_ID)
 
 
 def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +121,12 @@ def pca_project_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _projected_points(pts, res, ops.pca_basis(pts))
 
 
-def pca_project_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_project_centroids(spark: SparkSession, data_dir: str, own_axes: bool = False) -> DataFrame:
+    """Centroids on the points' principal components, so both fit in one picture;
+    with own_axes, on components fitted to the centroids alone."""
     pts, res = _fitted_assignment(spark, data_dir)
-    return _projected_centroids(spark, res, ops.pca_basis(pts))
+    fitted_to = ops.centroid_frame(spark, res.centroids).withColumnRenamed("centroid", "features") if own_axes else pts
+    return _projected_centroids(spark, res, ops.pca_basis(fitted_to))
 
 
 def kmeans_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +136,7 @@ def kmeans_projection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = raw_lines(spark, data_dir, MEASUREMENTS)
     out = new_work_dir(spark, "kmeans_projection")
     write_table(ops.point_rejects(lines), f"{out}/measurement_quarantine")
-    pts = ops.points(lines)
+    pts = materialize(ops.points(lines))
     res = fit_points(pts, 5, 42, POINT_ID, 500, f"{out}/model")
     basis = ops.pca_basis(pts)
     write_table(_projected_centroids(spark, res, basis), f"{out}/projected_centroids")

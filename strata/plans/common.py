@@ -31,9 +31,9 @@ def valid_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.valid_records(log_values(spark, data_dir))
 
 
-def mentions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def mentions(spark: SparkSession, data_dir: str, strict: bool = False, keep_null: bool = False) -> DataFrame:
     """Repository mentions of the valid records, one per (file, line_no)."""
-    return ops.repo_mentions(valid_logs(spark, data_dir), strict=strict)
+    return ops.repo_mentions(valid_logs(spark, data_dir), strict=strict, keep_null=keep_null)
 
 
 def repeated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
