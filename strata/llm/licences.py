@@ -1,10 +1,11 @@
-"""Licence scan: an exact set-similarity join of text blocks with licence notices.
+"""Licence scan: an exact set-similarity join of runs of words with licence notices.
 
-A block is a line of a text; lines longer than twice the longest notice are cut
-into overlapping blocks of that size.  A block carries a notice when it holds at
-least the given share of the notice's distinct words.  To find all such blocks
-without comparing everything, words are ordered by their frequency in the whole
-corpus, rarest first:
+A text carries a notice when some run of its words, twice as long as the longest
+notice at most, holds at least the given share of the notice's distinct words.
+Runs cross line ends, since notices are usually wrapped.  Texts are cut into
+blocks that overlap by the length of a run, so every run lies within a block.  To
+find the blocks to look at closely without comparing everything, words are ordered
+by their frequency in the whole corpus, rarest first:
 
 * prefix filter: a block that shares enough words with a notice of n words must
   hold one of its n - needed + 1 rarest words, so only blocks with such a word
@@ -54,6 +55,11 @@ NOTICES = [
 CONTAINMENT = 0.8
 
 
+def _inside(runs: np.ndarray, size: int, places: np.ndarray) -> np.ndarray:
+    """Whether each run of the given size, by its start, holds one of the (sorted) places."""
+    return np.searchsorted(places, runs) < np.searchsorted(places, runs + size)
+
+
 def _hashes(text: str) -> np.ndarray:
     (block,) = arrays.blocks(pa.array([text]))
     return arrays.words(block, arrays.LETTERS_DIGITS, lower=True).hash
@@ -67,24 +73,32 @@ class Notices:
     number: np.ndarray  # number of each
     sets: list[tuple[str, np.ndarray, int]]  # label, sorted numbers, words needed
     prefixes: dict[int, list[int]]  # word number -> notices that have it in their prefix
-    block_words: int
-
-    def matches(self, numbers: np.ndarray) -> Iterator[tuple[str, float]]:
-        """Notices that a block with these (sorted, distinct) known words carries, with their containment."""
+    run_words: int
+
+    def matches(self, words: np.ndarray) -> Iterator[tuple[str, float]]:
+        """Notices that a run within a block carries, with their highest containment, given the number of each word (-1 if unknown)."""
+        for which in self.candidates(np.unique(words[words >= 0])):
+            label, own, needed = self.sets[which]
+            runs = np.arange(max(1, len(words) - self.run_words + 1))
+            shared = sum(_inside(runs, self.run_words, np.flatnonzero(words == x)).astype(int) for x in own)
+            if shared.max() >= needed:
+                yield label, int(shared.max()) / len(own)
+
+    def candidates(self, numbers: np.ndarray) -> Iterator[int]:
+        """Notices that share enough words with a block of these (sorted, distinct) known words."""
         place = {int(x): i for i, x in enumerate(numbers)}
         seen: set[int] = set()
         for j, x in enumerate(numbers.tolist()):
             for which in self.prefixes.get(x, ()):
-                label, own, needed = self.sets[which]
+                _, own, needed = self.sets[which]
                 if which in seen or len(numbers) < needed:
                     continue
                 seen.add(which)
                 i = int(np.searchsorted(own, x))
                 if 1 + min(len(own) - i - 1, len(numbers) - j - 1) < needed:
                     continue
-                shared = sum(int(y) in place for y in own[i:])
-                if shared >= needed:
-                    yield label, shared / len(own)
+                if sum(int(y) in place for y in own[i:]) >= needed:
+                    yield which
 
 
 def order_notices(docs: DataFrame, notices: list[tuple[str, str]], text: str = "text", containment: float = CONTAINMENT) -> Notices:
@@ -138,7 +152,6 @@ def scan(docs: DataFrame, notices: Notices, phrases: list[tuple[str, str]] = PHR
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        half = m.block_words // 2
         for batch in batches:
             rows = []
             for block in arrays.blocks(batch.column(1)):
@@ -155,20 +168,19 @@ def scan(docs: DataFrame, notices: Notices, phrases: list[tuple[str, str]] = PHR
                         score[r] = 1.0
                 at = np.minimum(np.searchsorted(m.known, w.hash), len(m.known) - 1)
                 known = m.known[at] == w.hash
-                line = np.searchsorted(np.flatnonzero(block.data == 10), w.starts) + w.row  # grows with each line and row
-                first_of_line = np.searchsorted(line, line)
+                numbers = np.where(known, m.number[at], -1)
                 done = set()
                 for i in np.flatnonzero(known & rare[at]).tolist():
-                    start = int(first_of_line[i])
-                    for part in {max(0, (i - start) // half - 1), (i - start) // half}:
-                        a = start + part * half
+                    r = int(w.row[i])
+                    start, end = int(w.first[r]), int(w.first[r + 1])
+                    part = (i - start) // m.run_words
+                    for a in {start + max(0, part - 1) * m.run_words, start + part * m.run_words}:
                         if a in done:
                             continue
                         done.add(a)
-                        span = slice(a, min(a + m.block_words, int(np.searchsorted(line, line[i], "right"))))
-                        for label, containment in m.matches(np.unique(m.number[at[span][known[span]]])):
-                            labels[int(w.row[i])].add(label)
-                            score[int(w.row[i])] = max(score[int(w.row[i])], containment)
+                        for label, containment in m.matches(numbers[a : min(a + 2 * m.run_words, end)]):
+                            labels[r].add(label)
+                            score[r] = max(score[r], containment)
                 for r, n in enumerate(w.counts().tolist()):
                     p = places[r]
                     rows.append((n, len(p), min(p, default=None), max(p, default=None), sorted(base[r]), sorted(base[r] | labels[r]), score[r]))

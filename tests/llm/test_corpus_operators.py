@@ -164,6 +164,24 @@ def test_licences(spark):
     assert found[3] == (0, 0, None, None, [], []) and found[4][1:] == (0, None, None, [], [])
 
 
+def notice_labels(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = result(licences.scan(table, licences.order_notices(table, licences.NOTICES)), "labels")
+    return [found[i][0] for i in range(len(texts))]
+
+
+def test_licence_notices_wrapped_over_lines(spark):
+    """Wherever the notice starts in the text, and with comment signs before each line."""
+    wrapped = {
+        "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        "bsd-notice": "Redistribution and use in source and binary forms, with or without\n"
+                      "modification, are permitted provided that the following conditions are met:",
+        "mpl-2.0-notice": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+    }
+    texts = [(label, "word " * n + "\n# " + notice.replace("\n", "\n# ")) for label, notice in wrapped.items() for n in (0, 15, 35, 60)]
+    assert notice_labels(spark, [text for _, text in texts]) == [[label] for label, _ in texts]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts over two alphabets; every third good one lacks its language."""
