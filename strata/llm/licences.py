@@ -1,7 +1,8 @@
 """Licence scan: an exact set-similarity join of runs of words with licence notices.
 
 A text carries a notice when some run of its words, twice as long as the longest
-notice at most, holds at least the given share of the notice's distinct words.
+notice at most, holds at least the given share of the notice's distinct words
+and also what tells the licence from others, such as its name and version.
 Runs cross line ends, since notices are usually wrapped.  Texts are cut into
 blocks that overlap by the length of a run, so every run lies within a block.  To
 find the blocks to look at closely without comparing everything, words are ordered
@@ -52,6 +53,19 @@ NOTICES = [
     ("cc-by-4.0-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("all-rights-reserved", "Copyright. All rights reserved"),
 ]
+#: What a run must hold besides to carry a notice: of each group, one of the phrases.
+TELLING = {
+    "Released under the MIT License": [["the mit", "mit license"]],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": [
+        ["software and associated documentation"]],
+    "Licensed under the Apache License, Version 2.0": [["apache"], ["2 0", "version 2"]],
+    "This work is licensed under the GNU General Public License, version 3": [["gnu general public"], ["version 3", "v 3", "v3", "license 3"]],
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": [["gnu general public"]],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": [["mozilla"], ["2 0", "v 2", "version 2"]],
+    "Licensed under CC BY-NC 4.0": [["by nc 4", "by nc license 4", "by nc version 4"]],
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": [["attribution 4", "attribution international 4", "attribution version 4"]],
+    "Copyright. All rights reserved": [["all rights reserved", "all rights are reserved"]],
+}
 CONTAINMENT = 0.8
 
 
@@ -73,14 +87,18 @@ class Notices:
     number: np.ndarray  # number of each
     sets: list[tuple[str, np.ndarray, int]]  # label, sorted numbers, words needed
     prefixes: dict[int, list[int]]  # word number -> notices that have it in their prefix
+    telling: list[list[list[np.ndarray]]]  # for each notice, groups of phrases as word hashes
     run_words: int
 
-    def matches(self, words: np.ndarray) -> Iterator[tuple[str, float]]:
-        """Notices that a run within a block carries, with their highest containment, given the number of each word (-1 if unknown)."""
+    def matches(self, words: np.ndarray, h: np.ndarray) -> Iterator[tuple[str, float]]:
+        """Notices that a run within a block carries, with their highest containment,
+        given the number (-1 if unknown) and the hash of each word."""
         for which in self.candidates(np.unique(words[words >= 0])):
             label, own, needed = self.sets[which]
             runs = np.arange(max(1, len(words) - self.run_words + 1))
             shared = sum(_inside(runs, self.run_words, np.flatnonzero(words == x)).astype(int) for x in own)
+            for group in self.telling[which]:
+                shared = shared * np.any([_inside(runs, self.run_words - len(p) + 1, _phrase_starts(h, np.zeros(len(h)), p)) for p in group], axis=0)
             if shared.max() >= needed:
                 yield label, int(shared.max()) / len(own)
 
@@ -101,7 +119,8 @@ class Notices:
                     yield which
 
 
-def order_notices(docs: DataFrame, notices: list[tuple[str, str]], text: str = "text", containment: float = CONTAINMENT) -> Notices:
+def order_notices(docs: DataFrame, notices: list[tuple[str, str]], text: str = "text", containment: float = CONTAINMENT,
+                  telling: dict[str, list[list[str]]] = TELLING) -> Notices:
     """Number the notices' words by their frequency in all of docs, rarest first."""
     sets = [(label, np.unique(_hashes(notice)), len(_hashes(notice))) for label, notice in notices]
     known = np.unique(np.concatenate([s for _, s, _ in sets]))
@@ -128,7 +147,8 @@ def order_notices(docs: DataFrame, notices: list[tuple[str, str]], text: str = "
         ordered.append((label, own, needed))
         for x in own[: len(own) - needed + 1].tolist():
             prefixes.setdefault(x, []).append(which)
-    return Notices(known, number, ordered, prefixes, 2 * max(n for _, _, n in sets))
+    groups = [[[_hashes(phrase) for phrase in group] for group in telling.get(notice, [])] for _, notice in notices]
+    return Notices(known, number, ordered, prefixes, groups, 2 * max(n for _, _, n in sets))
 
 
 def _phrase_starts(h: np.ndarray, row: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -178,7 +198,7 @@ def scan(docs: DataFrame, notices: Notices, phrases: list[tuple[str, str]] = PHR
                         if a in done:
                             continue
                         done.add(a)
-                        for label, containment in m.matches(numbers[a : min(a + 2 * m.run_words, end)]):
+                        for label, containment in m.matches(numbers[a : (b := min(a + 2 * m.run_words, end))], w.hash[a:b]):
                             labels[r].add(label)
                             score[r] = max(score[r], containment)
                 for r, n in enumerate(w.counts().tolist()):

@@ -182,6 +182,23 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert notice_labels(spark, [text for _, text in texts]) == [[label] for label, _ in texts]
 
 
+def test_notices_of_similar_licences_are_told_apart(spark):
+    cases = {
+        "Released under the BSD License": [],
+        "Released under the MIT License": ["mit", "mit-notice"],
+        "Licensed under the Mozilla Public License, Version 2.0": [],
+        "Licensed under the Apache License, Version 1.0": ["apache"],
+        "Licensed under the Apache License,\nVersion 2.0": ["apache", "apache-2.0-notice"],
+        "This work is licensed under the GNU General Public License, version 2\n3 files": ["gpl"],
+        "This work is licensed under the GNU General Public License, version 3": ["gpl", "gpl-3.0-notice"],
+        "Licensed under CC BY 4.0": [],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc-4.0-notice"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": [],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by-4.0-notice"],
+    }
+    assert notice_labels(spark, list(cases)) == list(cases.values())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts over two alphabets; every third good one lacks its language."""
