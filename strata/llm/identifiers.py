@@ -5,8 +5,11 @@ pass over whole texts.  They seed a bootstrapping step: the words before an
 identifier are a pattern, the identifier is its instance, and Spark scores the
 graph of patterns and instances in turns.  A pattern is as reliable as the mean
 score of its different instances, and an instance as its best pattern; patterns
-that end up reliable and widespread mark the digit-bearing tokens after them as
-further identifiers.  The pass writes hashes of instances only, no plain values.
+that end up reliable and widespread mark the tokens after them, whatever their
+characters or length, as further identifiers.  Only patterns with enough trusted
+instances can become reliable, so each turn reads the texts again for all tokens
+after these, and for the other places of the instances found; without any such
+pattern it ends.  Hashes of patterns and instances are written, no plain values.
 
 Defined cases: null and empty texts have no spans.  Spans count characters (code
 points), the end is exclusive.  Matches of one kind never overlap; a match that
@@ -17,8 +20,9 @@ each get their own result if their texts agree.  Other columns are ignored.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +38,8 @@ RELIABLE = 0.5
 TURNS = 3
 #: Characters that the pattern before an identifier is taken from.
 CONTEXT_CHARS = 64
+#: Slots of the table that tells tasks which hashes to look for; clashes are sorted out afterwards.
+SLOTS = 1 << 22
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,7 +47,8 @@ _DIGIT = re.compile(r"[0-9]")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBERED = re.compile(r"[0-9]\S*")
+_PIECE = re.compile(r"""[^\s=:"']+""")
+_UNSPACED = re.compile(r"\S+")
 
 Span = tuple[str, int, int]
 
@@ -83,72 +90,143 @@ def fixed_formats(text: str) -> list[Span]:
     return spans
 
 
-def _pattern(text: str, start: int) -> str:
-    """The lower-case words before a place: the last one if it ends in = or :, else the last two."""
-    words = text[max(0, start - CONTEXT_CHARS) : start].lower().replace('"', " ").replace("'", " ").split()
+def _folded(text: str) -> str:
+    """The text in lower case with spaces for quotes, every character in its place."""
+    low = text.lower()
+    if len(low) != len(text):
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    return low.replace('"', " ").replace("'", " ")
+
+
+def _pattern(folded: str, start: int) -> str:
+    """The words before a place: the last one if it ends in = or :, else the last two."""
+    words = folded[max(0, start - CONTEXT_CHARS) : start].rsplit(None, 2)
     return words[-1] if words and words[-1][-1] in "=:" else " ".join(words[-2:])
 
 
-def mentions(text: str, spans: list[Span]) -> Iterator[tuple[str, int, str | None, int, int]]:
-    """(pattern, hash of the instance, kind, start, end) of the spans and of all other tokens with digits."""
-    for kind, start, end in spans:
-        yield _pattern(text, start), xxhash.xxh64_intdigest(text[start:end]) >> 1, kind, start, end
-    taken, i = sorted((s, e) for _, s, e in spans), 0
-    for m in _NUMBERED.finditer(text):
-        start, end = m.span()
-        while start and not text[start - 1].isspace() and text[start - 1] not in "=:\"'":
-            start -= 1
-        end -= len(m[0]) - len(m[0].rstrip(".,;:!?)\"'"))
-        while i < len(taken) and taken[i][1] <= start:
-            i += 1
-        if end - start >= 6 and not (i < len(taken) and taken[i][0] < end):
-            yield _pattern(text, start), xxhash.xxh64_intdigest(text[start:end]) >> 1, None, start, end
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def _starts(text: str) -> Iterator[int]:
+    """Tokens start after white space, a quote, = or :."""
+    return (m.start() for m in _PIECE.finditer(text))
+
+
+def _tokens(text: str, starts: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of the tokens at these starts: they end before white space and closing punctuation."""
+    run_end = end = 0
+    for start in starts:
+        if start >= run_end:
+            run = _UNSPACED.match(text, start)
+            run_end = run.end()
+            end = start + len(run[0].rstrip(".,;:!?)\"'"))
+        if start < end:
+            yield start, end
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, spans, mentions) for every row."""
+    """(key, spans, seeds) for every row: spans of fixed formats, and the pattern and instance of each."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    mention = pa.struct([("pattern", pa.string()), ("instance", pa.int64()), ("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    seed = pa.struct([("pattern", pa.int64()), ("instance", pa.int64()), ("kind", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_spans, all_mentions = [], []
+            all_spans, all_seeds = [], []
             for value in batch.column(1):
                 value = value.as_py() or ""
                 spans = fixed_formats(value)
+                folded = _folded(value) if spans else ""
                 all_spans.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
-                all_mentions.append([dict(zip(("pattern", "instance", "kind", "start", "end"), m)) for m in mentions(value, spans)])
-            yield pa.record_batch([batch.column(0), pa.array(all_spans, pa.list_(span)), pa.array(all_mentions, pa.list_(mention))], [key, "spans", "mentions"])
+                patterns = [(_pattern(folded, start), value[start:end], kind) for kind, start, end in spans]
+                all_seeds.append([{"pattern": _hash(p), "instance": _hash(i), "kind": kind} for p, i, kind in patterns if p])
+            yield pa.record_batch([batch.column(0), pa.array(all_spans, pa.list_(span)), pa.array(all_seeds, pa.list_(seed))], [key, "spans", "seeds"])
 
     schema = (f"`{key}` {docs.schema[key].dataType.simpleString()}, spans array<struct<kind:string,start:bigint,end:bigint>>, "
-              "mentions array<struct<pattern:string,instance:bigint,kind:string,start:bigint,end:bigint>>")
+              "seeds array<struct<pattern:bigint,instance:bigint,kind:string>>")
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def reliable_patterns(found: DataFrame) -> DataFrame:
-    """(pattern, kind, score) of the patterns to trust, given the mentions (pattern, instance, kind)."""
-    edges = keep(found.where("pattern <> ''").groupBy("pattern", "instance").agg(F.max("kind").alias("kind")), "patterns")
-    n = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_INSTANCES)
-    edges = keep(edges.join(n, "pattern"), "patterns")
-    seeds = edges.where("kind IS NOT NULL").select("instance", "kind", F.lit(1.0).alias("score")).distinct()
-    scores, patterns = seeds, None
-    for _ in range(TURNS):
-        patterns = edges.select("pattern", "instance", "n").join(scores, "instance").groupBy("pattern", "kind").agg((F.sum("score") / F.max("n")).alias("score"))
-        patterns = keep(patterns, "patterns")
-        more = edges.where("kind IS NULL").select("pattern", "instance").join(patterns.where(F.col("score") >= RELIABLE), "pattern")
-        scores = seeds.unionAll(more.select("instance", "kind", "score")).groupBy("instance", "kind").agg(F.max("score").alias("score"))
-    return patterns.where(F.col("score") >= RELIABLE)
+def mentions(docs: DataFrame, wanted: DataFrame, by: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, pattern, instance, start, end) of all tokens outside fixed formats whose
+    pattern or instance, as ``by`` says, is in that column of wanted."""
+    wanted = wanted.select(by).distinct()
+    slots = np.zeros(SLOTS, np.uint8)
+    slots[wanted.select((F.col(by) % SLOTS).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = 1
+    shared = docs.sparkSession.sparkContext.broadcast(slots.tobytes())
+    by_pattern = by == "pattern"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = shared.value
+        for batch in batches:
+            rows, out = [], []
+            for row, value in enumerate(batch.column(1)):
+                value, taken, i = value.as_py() or "", None, 0
+                folded, starts = _folded(value), _starts(value)
+                if by_pattern:
+                    starts = [x for x in starts if marked[_hash(_pattern(folded, x)) % SLOTS]]
+                for start, end in _tokens(value, starts):
+                    if not by_pattern and not marked[_hash(value[start:end]) % SLOTS]:
+                        continue
+                    if taken is None:
+                        taken = sorted((s, e) for _, s, e in fixed_formats(value))
+                    while i < len(taken) and taken[i][1] <= start:
+                        i += 1
+                    pattern = _pattern(folded, start)
+                    if pattern and not (i < len(taken) and taken[i][0] < end):
+                        rows.append(row)
+                        out.append((_hash(pattern), _hash(value[start:end]), start, end))
+            columns = np.array(out, np.int64).reshape(-1, 4).T
+            yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)], [key, "pattern", "instance", "start", "end"])
+
+    schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, pattern bigint, instance bigint, start bigint, end bigint"
+    return docs.select(key, text).mapInArrow(run, schema).join(wanted, by, "left_semi")
+
+
+def reliable_patterns(docs: DataFrame, seeds: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(pattern, kind, score) of the patterns to trust, given the seeds (pattern, instance, kind)."""
+    seeds = keep(seeds.distinct(), "patterns")
+    trusted = seeds.select("instance", "kind", F.lit(1.0).alias("score")).distinct()
+    scores, places, edges, looked = trusted, seeds.select("pattern", "instance"), None, 0
+    for turn in range(TURNS):
+        # Scores are 1 at most, so fewer trusted instances can't make a pattern reliable.
+        able = places.distinct().groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= RELIABLE * LEAST_INSTANCES)
+        able = keep(able.select("pattern"), "patterns")
+        n_able = able.count()
+        if edges is None or n_able > looked:
+            after = mentions(docs, able, "pattern", key, text).select("pattern", "instance", F.lit(False).alias("seed")) if n_able else None
+            edges = seeds.select("pattern", "instance", F.lit(True).alias("seed")).join(able, "pattern", "left_semi")
+            edges = edges.unionAll(after) if after else edges
+            edges = keep(edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")), "patterns")
+            sizes = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_INSTANCES)
+            looked = n_able
+        sums = edges.join(scores, "instance").groupBy("pattern", "kind").agg(F.sum("score").alias("total"))
+        patterns = sums.join(sizes, "pattern").select("pattern", "kind", (F.col("total") / F.col("n")).alias("score"))
+        patterns = keep(patterns.where(F.col("score") >= RELIABLE), "patterns")
+        if turn == TURNS - 1 or patterns.isEmpty():
+            break
+        more = edges.where("NOT seed").select("pattern", "instance").join(patterns, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("score"))
+        more = keep(more, "patterns")
+        if more.isEmpty():
+            break
+        scores = trusted.unionAll(more)
+        places = seeds.select("pattern", "instance").unionAll(mentions(docs, more, "instance", key, text).select("pattern", "instance"))
+    return patterns
 
 
 def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, spans, more) for every row: spans of fixed formats, and of tokens that
     reliable patterns mark, whose kinds are called context-email and so on."""
     found = keep(scan(docs, key, text), "mentions")
-    single = found.select(key, F.explode("mentions").alias("m")).select(key, "m.*")
-    marked = single.where("kind IS NULL").drop("kind").join(reliable_patterns(single), "pattern")
-    best = marked.groupBy(key, "start", "end").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
+    none = F.filter("spans", lambda _: F.lit(False))
+    patterns = reliable_patterns(docs, found.select(F.explode("seeds").alias("s")).select("s.*"), key, text)
+    if patterns.isEmpty():
+        return found.select(key, "spans", none.alias("more"))
+    marked = mentions(docs, patterns, "pattern", key, text).join(patterns, "pattern")
+    # Tokens that end together lie within each other: the best pattern's is taken, or else the shortest.
+    best = marked.groupBy(key, "end").agg(F.max(F.struct("score", "start", "kind")).alias("b")).select(key, "b.kind", "b.start", "end")
     more = best.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.concat(F.lit("context-"), "kind").alias("kind"), "start", "end"))).alias("more"))
-    return found.select(key, "spans").join(more, key, "left").select(key, "spans", F.coalesce("more", F.filter("spans", lambda _: F.lit(False))).alias("more"))
+    return found.select(key, "spans").join(more, key, "left").select(key, "spans", F.coalesce("more", none).alias("more"))
 
 
 def _is(kind: str) -> Callable[[Column], Column]:

@@ -155,6 +155,15 @@ def test_contexts_discover_identifiers(spark):
     assert not any(found[i][0] for i in [*range(40), *range(50, 80)])
 
 
+def test_contexts_discover_identifiers_of_any_form(spark):
+    """Made-up addresses: 'write to' is followed by ordinary words too often to be trusted."""
+    texts = [f"please mail user{i}@example.org today, or write to u{i}@example.org" for i in range(40)] + ["write to " + "x" * i for i in range(1, 60)]
+    texts += ["please mail jane(at)example today", "please mail 42."]
+    found = result(identifiers.identify(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "more")
+    marked = {texts[i][s.start : s.end]: s.kind for i, (more,) in found.items() for s in more}
+    assert marked == {"jane(at)example": "context-email", "42": "context-email"}
+
+
 def test_licences(spark):
     texts = {1: "The MIT License, mit license", 2: "x\nlicensed under cc BY-NC, 4.0\ny", 3: None, 4: "mit. " + "word " * 500 + "permission granted"}
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
