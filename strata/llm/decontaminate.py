@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from strata.llm import arrays
 from strata.llm.fmindex import FmIndex
 from strata.llm.tables import read
+from strata.sources.tables import keep
 
 WINDOW = 10
 #: Text bytes of test items that are broadcast at once; a larger table is searched in parts.
@@ -126,9 +127,14 @@ def find(docs: DataFrame, phrases: list[Broadcast], key: str = "doc_id", text: s
 
         return run
 
+    several = len(phrases) > 1
+    if several:  # rows are told apart by number, since keys can repeat or be null
+        name, key = key, "_row"
+        docs = keep(docs.select(F.monotonically_increasing_id().alias(key), F.col(name).alias("_key"), F.col(text).alias("_text")), "numbered")
+        text = "_text"
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, n_words bigint, hit_words array<int>, items array<string>"
     found = [docs.select(key, text).mapInArrow(search(p), schema) for p in phrases]
-    if len(found) == 1:
+    if not several:
         return found[0]
     merged = found[0]
     for other in found[1:]:
@@ -137,39 +143,54 @@ def find(docs: DataFrame, phrases: list[Broadcast], key: str = "doc_id", text: s
     def union(column: str):
         return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))
 
-    return merged.groupBy(key).agg(F.max("n_words").alias("n_words"), union("hit_words").alias("hit_words"), union("items").alias("items"))
+    merged = merged.groupBy(key).agg(F.max("n_words").alias("n_words"), union("hit_words").alias("hit_words"), union("items").alias("items"))
+    return docs.select(key, "_key").join(merged, key).select(F.col("_key").alias(name), "n_words", "hit_words", "items")
 
 
-def remove(docs: DataFrame, phrases: list[Broadcast], text: str = "text") -> DataFrame:
-    """docs with every hit word, and the characters between neighbouring hit words, cut out of the text."""
-    place = docs.columns.index(text)
-
-    def cut(part: Broadcast):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                column = batch.column(place)
-                texts: dict[int, str] = {}
-                for first, hit, w, block, _ in _hits(column, part.value):
-                    for row in np.unique(w.row[hit]).tolist():
-                        a, b = w.first[row], w.first[row + 1]
-                        kept, at = [], int(block.offsets[row])
-                        for s, e in zip(*arrays.runs(hit[a:b])):
-                            kept.append(block.data[at : w.starts[a + s]])
-                            at = int(w.ends[a + e - 1])
-                        kept.append(block.data[at : block.offsets[row + 1]])
-                        texts[first + row] = np.concatenate(kept).tobytes().decode()
-                if texts:
-                    values = column.to_pylist()
-                    for row, value in texts.items():
-                        values[row] = value
-                    batch = batch.set_column(place, batch.schema.field(place), pa.array(values, column.type))
-                yield batch
+def _marked(column: pa.Array, words: pa.Array) -> Iterator[tuple[int, np.ndarray, arrays.Words, arrays.Block]]:
+    """As _hits without the items, from the positions of hit words by row."""
+    for block in arrays.blocks(column):
+        w = arrays.words(block, arrays.LETTERS_DIGITS, lower=True)
+        hit = np.zeros(len(w.hash), bool)
+        for row, own in enumerate(words.slice(block.first, block.rows).to_pylist()):
+            if own:
+                hit[w.first[row] + np.array(own)] = True
+        yield block.first, hit, w, block
 
-        return run
 
-    for part in phrases:
-        docs = docs.mapInArrow(cut(part), docs.schema)
-    return docs
+def remove(docs: DataFrame, phrases: list[Broadcast], text: str = "text") -> DataFrame:
+    """docs with every hit word, and the characters between neighbouring hit words, cut out of the text.
+    With several parts of phrases, all are searched in the whole texts before anything is cut."""
+    place, schema, several = docs.columns.index(text), docs.schema, len(phrases) > 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(place)
+            texts: dict[int, str] = {}
+            for first, hit, w, block, *_ in _marked(column, batch.column(len(schema))) if several else _hits(column, phrases[0].value):
+                for row in np.unique(w.row[hit]).tolist():
+                    a, b = w.first[row], w.first[row + 1]
+                    kept, at = [], int(block.offsets[row])
+                    for s, e in zip(*arrays.runs(hit[a:b])):
+                        kept.append(block.data[at : w.starts[a + s]])
+                        at = int(w.ends[a + e - 1])
+                    kept.append(block.data[at : block.offsets[row + 1]])
+                    texts[first + row] = np.concatenate(kept).tobytes().decode()
+            if several:
+                batch = batch.select(range(len(schema)))
+            if texts:
+                values = column.to_pylist()
+                for row, value in texts.items():
+                    values[row] = value
+                batch = batch.set_column(place, batch.schema.field(place), pa.array(values, column.type))
+            yield batch
+
+    if several:
+        numbered = keep(docs.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+        found = find(numbered, phrases, "_place", text).where(F.size("hit_words") > 0).select(F.col("_place").alias("_found"), "hit_words")
+        joined = numbered.join(found, F.col("_place") == F.col("_found"), "left")
+        docs = joined.select(*(numbered[f"`{c}`"] for c in schema.names), found["hit_words"].alias("_hit_words"))
+    return docs.mapInArrow(cut, schema)
 
 
 def contamination_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,18 @@ def test_decontamination_matches_brute_force(spark, docs, rows):
     assert {i for i, (t,) in result(cleaned, "text").items() if t != dict(rows)[i]} == {i for i, (_, hit, _) in expected.items() if hit}
 
 
+def test_benchmark_in_several_parts(spark):
+    """Overlapping passages are cut whole, and rows that share a key or have none stay apart."""
+    words = [f"w{i}" for i in range(60)]
+    items = spark.createDataFrame([(str(i), " ".join(words[i : i + 14])) for i in range(5, 40, 6)], "item_id string, text string")
+    texts = [(1, " ".join(words)), (1, "other " + " ".join(words[5:30])), (None, " ".join(words[20:])), (None, "nothing"), (2, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    whole, parts = decontaminate.load_phrases(items), decontaminate.load_phrases(items, part_bytes=100)
+    assert len(whole) == 1 and sum(bool(p.value.windows) for p in parts) > 1
+    for run in (decontaminate.remove, decontaminate.find):
+        assert sorted(map(repr, run(table, parts).collect())) == sorted(map(repr, run(table, whole).collect()))
+
+
 def test_identifiers(spark):
     """Addresses and numbers are made up for the test."""
     text = "é mail a.b@c.example.org, 10.0.0.255 or 1.2.3.256; card 4111 1111 1111 1111 (not 4111 1111 1111 1112), +49 (30) 123-4567"
