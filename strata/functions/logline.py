@@ -17,9 +17,11 @@ FIELD_SEPARATORS = ", | -- "
 STAGE_SEPARATOR = ": "
 
 # Whole-text shape of an accepted time: date, 'T', time, then Z, +HH, +HHMM or
-# +HH:MM (or minus).  \z anchors at the true end: '$' would also match before a
-# trailing carriage return.
-LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+# +HH:MM (or minus) with hours up to 23.  \z anchors at the true end: '$' would
+# also match before a trailing carriage return.
+LOG_TIME_SHAPE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-]([01][0-9]|2[0-3])(:?[0-5][0-9])?)\z"
+)
 
 # Catalog dates: the whole field is 'yyyy-MM-dd HH:mm:ss' in UTC.
 CATALOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -47,13 +49,13 @@ def parse_log_time(text: Column) -> Column:
     """UTC instant of a log time, or NULL.
 
     Accepts exactly yyyy-MM-ddTHH:mm:ss (a real calendar date and time)
-    followed by Z, +HH, +HHMM or +HH:MM.  The explicit offset makes the
-    result independent of the session time zone."""
-    parsed = F.coalesce(
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
-    )
-    return F.when(text.rlike(LOG_TIME_SHAPE), parsed)
+    followed by Z, +HH, +HHMM or +HH:MM.  The local time is read as UTC and the
+    offset taken off by arithmetic, since time zone offsets end at 18 hours."""
+    local = F.unix_seconds(F.concat(F.left(text, F.lit(19)), F.lit("Z")).try_cast("timestamp"))
+    digits = F.rpad(F.replace(F.substring(text, 21, 5), F.lit(":")), 4, "0").try_cast("int")
+    seconds = F.floor(digits / 100).cast("long") * 3600 + digits % 100 * 60
+    offset = F.when(F.substring(text, 20, 1) == "-", -seconds).otherwise(seconds)
+    return F.when(text.rlike(LOG_TIME_SHAPE), F.timestamp_seconds(local - offset))
 
 
 def parse_catalog_time(text: Column) -> Column:

@@ -117,13 +117,13 @@ def _dist2_sql(features: str, centroid: list[float]) -> str:
 
 
 def nearest(features: Column | str, centroids: list[list[float]]) -> Column:
-    """struct(dist2, cluster) of the nearest centroid; ties to the lowest
-    cluster (struct order compares dist2, then cluster)."""
+    """struct(dist2, cluster) of the nearest centroid, null without centroids;
+    ties to the lowest cluster (struct order compares dist2, then cluster)."""
     name = features if isinstance(features, str) else "features"
     cands = ", ".join(
         f"named_struct('dist2', {_dist2_sql(name, c)}, 'cluster', {j})" for j, c in enumerate(centroids)
     )
-    return F.expr(f"array_min(array({cands}))")
+    return F.expr(f"array_min(CAST(array({cands}) AS array<struct<dist2: double, cluster: int>>))")
 
 
 def distances(pts: DataFrame, centroids: list[list[float]], id_cols: list[str]) -> DataFrame:
@@ -131,7 +131,7 @@ def distances(pts: DataFrame, centroids: list[list[float]], id_cols: list[str])
     cands = ", ".join(
         f"named_struct('cluster', {j}, 'dist2', {_dist2_sql('features', c)})" for j, c in enumerate(centroids)
     )
-    return pts.select(*id_cols, F.inline(F.expr(f"array({cands})")))
+    return pts.select(*id_cols, F.inline(F.expr(f"CAST(array({cands}) AS array<struct<cluster: int, dist2: double>>)")))
 
 
 def assign(pts: DataFrame, centroids: list[list[float]], id_cols: list[str]) -> DataFrame:
@@ -183,10 +183,10 @@ def _load_state(spark, model_dir, init):
     if snap is None:
         return None
     rows = spark.read.parquet(snap).orderBy("cluster").collect()
-    if "init" not in rows[0] or [list(r.init) for r in rows] != [[float(x) for x in c] for c in init]:
+    if not rows or "init" not in rows[0] or [list(r.init) for r in rows] != [[float(x) for x in c] for c in init]:
         return None
     cur = [list(r.centroid) for r in rows]
-    prev = [list(r.previous) for r in rows] if rows and rows[0].previous is not None else None
+    prev = [list(r.previous) for r in rows] if rows[0].previous is not None else None
     return cur, prev, rows[0].iterations
 
 
@@ -205,8 +205,13 @@ def fit(
     is one Spark job over the cached points whose shuffle is k rows per task.
     With model_dir, the centroids are saved every ``save_every`` updates and
     at the end, and a rerun from the same initial centroids resumes from the
-    last saved state; with others it starts anew."""
+    last saved state; with others it starts anew.  Without points there are no
+    centroids, and the model is empty."""
     spark = pts.sparkSession
+    if not init:
+        if model_dir:
+            _save_state(spark, model_dir, [], None, 0, [])
+        return KMeansResult([], [], [], 0)
     d = len(init[0])
     current, previous, iterations = [[float(x) for x in c] for c in init], None, 0
     if model_dir:
@@ -246,8 +251,8 @@ def update(pts: DataFrame, centroids: list[list[float]]) -> DataFrame:
     """One update step: new centroid = mean of assigned points; empty clusters
     keep their centroid with size 0."""
     centroids = [[float(x) for x in c] for c in centroids]
-    d = len(centroids[0])
-    rows = {r.cluster: r for r in _cluster_sums(pts, centroids, None, d)}
+    d = len(centroids[0]) if centroids else 0
+    rows = {r.cluster: r for r in _cluster_sums(pts, centroids, None, d)} if centroids else {}
     out = []
     for j, c in enumerate(centroids):
         r = rows.get(j)
@@ -277,8 +282,10 @@ def pca_basis(pts: DataFrame, n_components: int = 3) -> PcaBasis:
     """Mean and top principal axes of the points.  Two passes: the mean, then
     the d x d covariance of the centred points (both model-sized); the
     eigendecomposition runs on the driver.  Each axis is signed so that its
-    largest-magnitude entry is positive."""
+    largest-magnitude entry is positive.  Without points the axes are empty."""
     first = pts.select("features").first()
+    if first is None:
+        return PcaBasis([], [[]] * n_components)
     d = len(first.features)
     mrow = pts.agg(*[F.mean(F.get(F.col("features"), k)).alias(f"m{k}") for k in range(d)]).first()
     mean = [float(mrow[f"m{k}"]) for k in range(d)]
@@ -304,8 +311,5 @@ def project(features: Column, basis: PcaBasis) -> list[Column]:
     out = []
     for comp in basis.components:
         terms = [(F.get(features, k) - F.lit(basis.mean[k])) * F.lit(comp[k]) for k in range(len(comp))]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        out.append(total)
+        out.append(sum(terms, F.lit(0.0)))
     return out

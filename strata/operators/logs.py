@@ -23,34 +23,30 @@ TABLE_SCHEMA = (
 )
 
 
-def _pieces(value: Column) -> dict[str, Column]:
-    parts = L.split_parts(value)
-    tail = L.split_tail(F.get(parts, 3))
-    return {
-        "n_parts": F.size(parts),
-        "n_tail": F.size(tail),
-        "debug_level": F.get(parts, 0),
-        "time_text": F.get(parts, 1),
-        "download_id": F.get(parts, 2),
-        "retrieval_stage": F.get(tail, 0),
-        "rest": F.get(tail, 1),
-    }
+def computed(df: DataFrame, **values: Column) -> DataFrame:
+    """df with further columns, each worked out once per row.
+
+    Filters on a plain new column are pushed below it with a copy of its whole
+    expression; they don't pass a generator, even one that makes a single row."""
+    return df.select("*", F.inline(F.array(F.struct(*[v.alias(k) for k, v in values.items()]))))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """(file, line_no, value) -> raw pieces plus the parsed ts.  Narrow."""
-    p = _pieces(F.col("value"))
-    staged = lines.select(
+    parts = computed(lines.select("file", "line_no", "value"), _parts=L.split_parts(F.col("value")))
+    time_text = F.get("_parts", 1)
+    staged = computed(parts, _tail=L.split_tail(F.get("_parts", 3)), ts=L.parse_log_time(time_text))
+    return staged.select(
         "file",
         "line_no",
         "value",
-        p["debug_level"].alias("debug_level"),
-        p["time_text"].alias("time_text"),
-        p["download_id"].alias("download_id"),
-        p["retrieval_stage"].alias("retrieval_stage"),
-        p["rest"].alias("rest"),
+        F.get("_parts", 0).alias("debug_level"),
+        time_text.alias("time_text"),
+        F.get("_parts", 2).alias("download_id"),
+        F.get("_tail", 0).alias("retrieval_stage"),
+        F.get("_tail", 1).alias("rest"),
+        "ts",
     )
-    return staged.withColumn("ts", L.parse_log_time(F.col("time_text")))
 
 
 def _well_formed() -> Column:
@@ -85,16 +81,13 @@ def valid_records(lines: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def line_reasons(raw_lines: DataFrame) -> DataFrame:
     """Every distinct line with its quality reason: 'empty', 'fields', 'time' or 'ok'."""
-    parts = L.split_parts(F.col("value"))
-    tail = L.split_tail(F.get(parts, 3))
-    five = (F.size(parts) == 4) & (F.size(tail) == 2)
     reason = (
         F.when(F.length("value") == 0, F.lit("empty"))
-        .when(~five, F.lit("fields"))
-        .when(L.parse_log_time(F.get(parts, 1)).isNull(), F.lit("time"))
+        .when(F.col("rest").isNull(), F.lit("fields"))
+        .when(F.col("ts").isNull(), F.lit("time"))
         .otherwise(F.lit("ok"))
     )
-    return dedupe_lines(with_value(raw_lines).select("file", "line_no", "value", reason.alias("reason")))
+    return dedupe_lines(split_lines(with_value(raw_lines)).select("file", "line_no", "value", reason.alias("reason")))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -135,7 +128,7 @@ def repo_mentions(logs: DataFrame, strict: bool = False, keep_null: bool = False
     """Records that mention a repository, with its owner/name key; null keys are
     dropped unless keep_null is set."""
     key = L.repo_key_strict(F.col("rest")) if strict else L.repo_key(F.col("rest"))
-    keyed = logs.where(L.mentions_repo(F.col("rest"))).withColumn("repo", key)
+    keyed = computed(logs.where(L.mentions_repo(F.col("rest"))), repo=key)
     return keyed if keep_null else keyed.where(F.col("repo").isNotNull())
 
 

@@ -98,7 +98,8 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = t
         rows = []
         for k in ks:
             res = ops.fit(pts, _init_list(pts, k, 42, POINT_ID), 500)
-            rows.append((k, float(sum(res.costs)), res.iterations))
+            if res.centroids:
+                rows.append((k, float(sum(res.costs)), res.iterations))
     finally:
         pts.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, iterations int")

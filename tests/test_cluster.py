@@ -106,3 +106,19 @@ def test_feature_rejects(spark, lines_df):
     assert ops.header_names(lines) == ["length_mm", "width_mm", "height_mm", "mass_g", "roundness", "hue_deg"]
     reasons = {r.line_no: r.reason for r in ops.point_rejects(lines).collect()}
     assert reasons == {3: "number", 4: "fields", 6: "number"}
+
+
+NO_POINTS = [
+    plans.kmeans_init, plans.kmeans_distances, plans.kmeans_assign, plans.kmeans_update, plans.kmeans_fit, plans.kmeans_cost_by_k,
+    plans.kmeans_cluster_profile, plans.pca_project_points, plans.pca_project_centroids, plans.kmeans_projection_job,
+]
+
+
+@pytest.mark.parametrize("query", NO_POINTS, ids=[q.__name__ for q in NO_POINTS])
+def test_no_clusters_without_points(spark, lines_df, sf0001, tmp_path, query):
+    header = [("a.csv", 1, "length_mm,width_mm,height_mm,mass_g,roundness,hue_deg,site")]
+    lines_df(header).write.parquet(str(tmp_path / "measurement_csv.parquet"))
+    empty = query(spark, str(tmp_path))
+    assert empty.collect() == []
+    if query in (plans.kmeans_distances, plans.pca_project_points):
+        assert empty.dtypes == query(spark, sf0001).dtypes

@@ -122,3 +122,23 @@ def test_time_parse_shapes(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.ts for r in df.select("t", L.parse_log_time(F.col("t")).alias("ts")).collect()}
     assert got == cases
+
+
+def test_offsets_up_to_a_day(spark):
+    """Every offset from -23:59 to +23:59 counts, larger ones don't."""
+    noon, cases = dt.datetime(2030, 4, 3, 12), {
+        "Z": 0, "+00": 0, "+19:00": -19 * 60, "+2300": -23 * 60, "-23:59": 23 * 60 + 59, "+10:59": -659, "-05": 300,
+        "+24:00": None, "+10:60": None, "-1:00": None, "+100": None, "": None, "z": None, " +00:00": None,
+    }
+    df = spark.createDataFrame([(k, f"2030-04-03T12:00:00{k}") for k in cases] + [("date", "2030-02-30T12:00:00Z")], "k string, t string")
+    got = {r.k: r.ts for r in df.select("k", L.parse_log_time(F.col("t")).alias("ts")).collect()}
+    assert got == {k: None if m is None else noon + dt.timedelta(minutes=m) for k, m in cases.items()} | {"date": None}
+
+
+def test_a_line_is_split_once(lines_df):
+    """Filters on parsed values read the values, not copies of the parsing."""
+    mentions = ops.repo_mentions(ops.valid_records(with_value(hand_lines(lines_df)), dedupe=False))
+    plan = mentions._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("split(" in line or "RLIKE" in line for line in filters)
