@@ -206,11 +206,9 @@ def search(anchors: DataFrame, blocks: DataFrame, slabs: int, k: int, same: bool
         parts = [_score(few.slice(start, TILE), read, k, same, dims, kind) for start in range(0, len(few), TILE)]
         return pa.concat_tables(parts or [FOUND.empty_table()])
 
-    if slabs > 1:
-        edges = anchors.approxQuantile("block", [i / slabs for i in range(1, slabs)], 0.1 / slabs)
-        slab = sum(((F.col("block") >= F.lit(int(e))).cast("bigint") for e in edges), F.lit(0).cast("bigint"))
-    else:
-        slab = F.lit(0).cast("bigint")
+    edges = anchors.approxQuantile("block", [i / slabs for i in range(1, slabs + 1)], 0.1 / slabs)
+    above = sum([(F.col("block") > F.lit(int(e))).cast("bigint") for e in edges], F.lit(0).cast("bigint"))
+    slab = F.least(above, F.lit(slabs - 1).cast("bigint"))
     dealt = anchors.withColumn("slab", slab)
     zones = blocks.select("block", "low", "high", "label_low", "label_high", F.floor(F.col("block") / ZONES_PER_BIN).alias("bin"))
     zones = zones.withColumn("slab", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slabs - 1).cast("bigint"))))

@@ -22,19 +22,22 @@ single document.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+from strata.llm import arrays
 from strata.llm.tables import read
 from strata.session import new_work_dir
 
@@ -42,8 +45,11 @@ from strata.session import new_work_dir
 BLOCK, CHUNK = 1 << 16, 1 << 18
 #: Bits in a plane: 1 makes bit planes, 8 byte planes.
 PLANE_BITS = 8
-#: Characters that are tokenized at once.
-TEXT_SLICE = 1 << 20
+#: Bytes of text that are tokenized at once.
+TEXT_BLOCK = 8 << 20
+#: Bytes of different words that are joined into one text.
+JOINED = 1 << 16
+ASCII_LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 
 
 def pack(ids: np.ndarray, bits: int = PLANE_BITS) -> list[bytes]:
@@ -72,21 +78,76 @@ def unpack(planes: memoryview, sizes: np.ndarray, n: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _tokenizer(definition: str) -> Tokenizer:
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
+    """The tokenizer, and the bytes that each id stands for if words stand alone."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
-
-
-def _encode(column: pa.Array, tokenizer: Tokenizer, end_id: int) -> Iterator[np.ndarray]:
-    """Ids of each text with the end id, a slice of the texts at a time."""
-    texts, size = [], 0
-    for i, text in enumerate(column):
-        texts.append(text.as_py() or "")
-        size += len(texts[-1])
-        if size >= TEXT_SLICE or i == len(column) - 1:
-            for encoded in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                yield np.array([*encoded.ids, end_id], np.uint32)
-            texts, size = [], 0
+    tokenizer = Tokenizer.from_str(definition)
+    if not words_stand_alone(json.loads(definition)):
+        return tokenizer, None
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    width = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    width[list(vocabulary.values())] = [len(token) for token in vocabulary]
+    return tokenizer, width
+
+
+def words_stand_alone(definition: dict) -> bool:
+    """Whether a tokenizer always starts a new piece at a space before an ASCII letter,
+    so that texts cut there have the same ids: byte-level tokenizers with their usual
+    split pattern do, when no added token reaches over a space."""
+    split, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+    complete = plain and set(pre_tokenizers.ByteLevel.alphabet()) <= definition["model"]["vocab"].keys()
+    reaching = any(" " in t["content"] or not t["content"].isascii() or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+    return complete and not reaching and not any(definition.get(k) for k in ("normalizer", "truncation", "padding"))
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts, one after the other, and the number of each text's ids."""
+    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.concatenate([np.zeros(0, np.uint32), *ids]), np.array([len(x) for x in ids], np.int64)
+
+
+def _word_ids(tokenizer: Tokenizer, width: np.ndarray, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As _ids, of words that start with a space and a letter: they are tokenized in long
+    texts and told apart by the bytes that their ids stand for."""
+    ends = np.cumsum(pc.binary_length(words).to_numpy())
+    edges = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, JOINED)), len(ends)))
+    joined = ["".join(words[a:b].to_pylist()) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+    ids, _ = _ids(tokenizer, joined)
+    last = np.searchsorted(np.cumsum(width[ids]), ends) + 1
+    return ids, np.diff(last, prepend=0)
+
+
+def encode(column: pa.Array, definition: str, end_id: int) -> Iterator[np.ndarray]:
+    """Ids of each text followed by the end id.
+
+    Each different word of a block of texts (or each different text, where words don't
+    stand alone) is tokenized once, and its ids are copied to wherever it occurs."""
+    tokenizer, width = _tokenizer(definition)
+    for block in arrays.blocks(column, TEXT_BLOCK):
+        data, offsets = np.append(block.data, np.zeros(1, np.uint8)), block.offsets
+        cut = np.zeros(len(data), bool)
+        if width is not None:
+            cut[:-1] = (data[:-1] == 0x20) & ASCII_LETTERS[data[1:]]
+            cut[offsets - 1] = False  # the next byte is another text's
+        word_start = cut.copy()
+        cut[offsets] = True
+        starts = np.flatnonzero(cut)
+        coded = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()
+        code, pieces = coded.indices.to_numpy(), coded.dictionary
+        is_word = np.zeros(len(pieces), bool)
+        is_word[code] = word_start[starts[:-1]]
+        order = np.concatenate((np.flatnonzero(is_word), np.flatnonzero(~is_word)))
+        words, others = pieces.filter(pa.array(is_word)), pieces.filter(pa.array(~is_word)).to_pylist()
+        parts = [_word_ids(tokenizer, width, words) if len(words) else _ids(tokenizer, []), _ids(tokenizer, others)]
+        known, sizes = (np.concatenate(x) for x in zip(*parts))
+        first, size = np.empty((2, len(pieces)), np.int64)
+        first[order], size[order] = np.cumsum(sizes) - sizes, sizes
+        ends = np.concatenate(([0], np.cumsum(size[code])))
+        ids = known[np.arange(ends[-1]) + np.repeat(first[code] - ends[:-1], size[code])]
+        edges = ends[np.searchsorted(starts, offsets)]
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            yield np.append(ids[start:end], np.uint32(end_id))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id", text: str = "text", end_id: int = 2, plane_bits: int = PLANE_BITS) -> None:
@@ -105,7 +166,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, key: str = "do
             return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds)], ["part", "chunk", "before", "keys", "lengths", "sizes", "planes"])
 
         for batch in batches:
-            for own_key, document in zip(batch.column(0), _encode(batch.column(1), _tokenizer(definition.value), end_id)):
+            for own_key, document in zip(batch.column(0), encode(batch.column(1), definition.value, end_id)):
                 keys.append(own_key.as_py())
                 ids.append(document)
                 n += len(document)

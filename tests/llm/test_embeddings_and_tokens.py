@@ -1,9 +1,11 @@
 """Hard negatives, whitening and token files against plain versions, on small made-up rows."""
 
 import itertools
+import json
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -122,6 +124,21 @@ def test_token_files_read_back_as_written(spark, words_file, tmp_path, bits):
         start += len(want)
 
 
+def test_words_are_tokenized_as_in_their_text():
+    """Merges over spaces, made up for the test, show any difference at a cut."""
+    merges = [("Ġ", "Ġ"), ("Ġ", "r"), ("ĠĠ", "r"), ("e", "d"), ("Ċ", "Ġ"), ("d", "Ġ"), ("!", "Ġ")]
+    vocabulary = {t: i for i, t in enumerate([*sorted(pre_tokenizers.ByteLevel.alphabet()), *("".join(m) for m in merges)])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens(["<end>"])
+    definition = tokenizer.to_str()
+    assert tokens.words_stand_alone(json.loads(definition))
+    pieces = ["red", " ", "  ", " r", "\n", "\t ", "\u00a0", " \u00a0", "\u3000 red", "!", "'s", " 's", "7", "é", " é", "<end>", "\x00", "東"]
+    texts = ["", None, *("".join(p) for p in itertools.product(pieces, repeat=3))]
+    got = list(tokens.encode(pa.array(texts), definition, 2))
+    assert [g.tolist() for g in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+
+
 def test_token_files_of_odd_tables(spark, words_file, tmp_path):
     docs = spark.createDataFrame([("b", "red"), (None, "fox"), ("b", "red"), ("a", "ran red")], "name string, body string")
     tokens.write_tokens(docs, str(tmp_path / "t"), words_file, key="name", text="body")
