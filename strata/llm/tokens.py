@@ -46,7 +46,8 @@ BLOCK, CHUNK = 1 << 16, 1 << 18
 #: Bits in a plane: 1 makes bit planes, 8 byte planes.
 PLANE_BITS = 8
 #: Bytes of text that are tokenized at once.
-TEXT_BLOCK = 8 << 20
+TEXT_BLOCK = 16 << 20
+STOPS = np.isin(np.arange(256), [ord(","), ord(".")])
 #: Bytes of different words that are joined into one text.
 JOINED = 1 << 16
 ASCII_LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
@@ -91,13 +92,13 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray | None]:
 
 
 def words_stand_alone(definition: dict) -> bool:
-    """Whether a tokenizer always starts a new piece at a space before an ASCII letter,
-    so that texts cut there have the same ids: byte-level tokenizers with their usual
-    split pattern do, when no added token reaches over a space."""
+    """Whether a tokenizer always starts a new piece at a space before an ASCII letter and
+    at a comma or full stop after one, so that texts cut there have the same ids: byte-level
+    tokenizers with their usual split pattern do, when no added token reaches over a cut."""
     split, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
     complete = plain and set(pre_tokenizers.ByteLevel.alphabet()) <= definition["model"]["vocab"].keys()
-    reaching = any(" " in t["content"] or not t["content"].isascii() or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+    reaching = any(set(" ,.") & set(t["content"]) or not t["content"].isascii() or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
     return complete and not reaching and not any(definition.get(k) for k in ("normalizer", "truncation", "padding"))
 
 
@@ -131,6 +132,8 @@ def encode(column: pa.Array, definition: str, end_id: int) -> Iterator[np.ndarra
             cut[:-1] = (data[:-1] == 0x20) & ASCII_LETTERS[data[1:]]
             cut[offsets - 1] = False  # the next byte is another text's
         word_start = cut.copy()
+        if width is not None:
+            cut[1:] |= ASCII_LETTERS[data[:-1]] & STOPS[data[1:]]
         cut[offsets] = True
         starts = np.flatnonzero(cut)
         coded = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)).dictionary_encode()

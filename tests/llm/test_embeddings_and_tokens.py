@@ -133,7 +133,7 @@ def test_words_are_tokenized_as_in_their_text():
     tokenizer.add_special_tokens(["<end>"])
     definition = tokenizer.to_str()
     assert tokens.words_stand_alone(json.loads(definition))
-    pieces = ["red", " ", "  ", " r", "\n", "\t ", "\u00a0", " \u00a0", "\u3000 red", "!", "'s", " 's", "7", "é", " é", "<end>", "\x00", "東"]
+    pieces = ["red", " ", "  ", " r", "\n", "\t ", "\u00a0", " \u00a0", "\u3000 red", "!", "'s", " 's", "7", "é", " é", "<end>", "\x00", "東", ".", "d,"]
     texts = ["", None, *("".join(p) for p in itertools.product(pieces, repeat=3))]
     got = list(tokens.encode(pa.array(texts), definition, 2))
     assert [g.tolist() for g in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
