@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions import logline as L
+from strata.operators.asof import as_of
 from strata.operators.graph import connected_components
 from strata.operators.joins import skew_aware_join
 from strata.sources.lines import strip_cr
@@ -102,6 +103,30 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     )
 
 
+def repo_timeline(history: DataFrame) -> DataFrame:
+    """(repo, since, id, language, deleted, valid_from): which catalog version stands for a repository
+    from when on.  Of several ids valid at once, the version that began last does, then the greater id;
+    a row without an id says that no version is valid any more.
+
+    A version takes over when it begins.  Only where one ends without a successor, since
+    its id was given another address, do the repository's other versions matter."""
+    versions = history.where("repo IS NOT NULL").select("repo", "id", "language", "deleted", "valid_from", "valid_to")
+    version = F.struct("id", "language", "deleted", "valid_from")
+    order = F.struct("valid_from", "id")
+    begins = versions.groupBy("repo", F.col("valid_from").alias("since")).agg(F.max_by(version, "id").alias("version"))
+    ends = versions.where("valid_to IS NOT NULL").select("repo", F.col("valid_to").alias("since")).distinct()
+    ends = ends.join(begins.select("repo", "since"), ["repo", "since"], "left_anti")
+    holds = (F.col("valid_from").isNull() | (F.col("valid_from") < F.col("since"))) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("since")))
+    others = ends.join(versions, "repo").where(holds).groupBy("repo", "since").agg(F.max_by(version, order).alias("version"))
+    return begins.unionByName(ends.join(others, ["repo", "since"], "left")).select("repo", "since", "version.*")
+
+
+def versions_at_mentions(mentions: DataFrame, history: DataFrame) -> DataFrame:
+    """Every mention with the catalog version of its repository at its time; nulls where there was none."""
+    found = as_of(mentions.select("file", "line_no", "download_id", "ts", "repo"), repo_timeline(history), "repo", "ts", "since")
+    return found.select("file", "line_no", "download_id", "ts", "repo", *[F.col(f"state.{c}") for c in ("id", "language", "deleted", "valid_from")])
+
+
 def fork_families(current: DataFrame) -> DataFrame:
     """(family, id, repo) of catalog repositories that forks connect, through any
     number of steps, with at least one other.  A family is named by its smallest id."""

@@ -74,6 +74,12 @@ def catalog_history(spark: SparkSession, data_dir: str, table_dir: str | None =
     return update_history(spark, table_dir, rows.where(F.col("file") == F.lit(last)))
 
 
+def catalog_version_at_mention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repository mention with the catalog entry as it was at the time of the mention."""
+    narrow = mentions(spark, data_dir).select("file", "line_no", "download_id", "ts", "repo")
+    return ops.versions_at_mentions(materialize(narrow), catalog_history(spark, data_dir))
+
+
 def fork_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawler activity per family of repositories connected by forks."""
     daily = log_ops.repo_daily_activity(log_ops.repo_mentions(repeated_logs(spark, data_dir)))

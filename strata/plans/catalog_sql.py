@@ -91,3 +91,14 @@ CATALOG_LANGUAGE_COUNTS = _BASE + (
     "SELECT language, CAST(count(*) AS BIGINT) AS n_repos, "
     "CAST(count(*) FILTER (WHERE deleted = '1') AS BIGINT) AS n_deleted FROM current_catalog GROUP BY 1"
 )
+CATALOG_VERSION_AT_MENTION = _BASE + """
+, versions AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST) AS valid_to FROM (
+    SELECT id, updated_at AS valid_from, language, deleted, repo FROM catalog WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY file DESC, line_no DESC) = 1)
+)
+SELECT m.file, m.line_no, m.download_id, m.ts, m.repo, v.id, v.language, v.deleted, v.valid_from
+FROM mentions m LEFT JOIN versions v
+  ON m.repo = v.repo AND (v.valid_from IS NULL OR v.valid_from <= m.ts) AND (v.valid_to IS NULL OR v.valid_to > m.ts)
+QUALIFY row_number() OVER (PARTITION BY m.file, m.line_no ORDER BY v.valid_from DESC NULLS LAST, v.id DESC) = 1
+"""

@@ -31,3 +31,8 @@ def client_token_outages(spark: SparkSession, data_dir: str, threshold: int = 10
     """Outages of single access tokens in the API client's own log."""
     records = log_ops.valid_records(with_value(raw_lines(spark, data_dir, API_CLIENT_LOG)), dedupe=False)
     return ops.token_outages(ops.token_failures(records), threshold)
+
+
+def outage_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of different clients at the same time, which point to the API rather than to a client."""
+    return ops.overlapping_outages(materialize(client_token_outages(spark, data_dir)))
