@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import cluster as ops
+from strata.operators import labels
 from strata.plans.common import MEASUREMENTS, materialize, raw_lines, valid_logs
 from strata.session import new_work_dir
 from strata.sources.tables import write_table
@@ -160,3 +161,13 @@ def client_activity_clusters(spark: SparkSession, data_dir: str, k: int = 3, see
     res = fit_points(pts, k, seed, ["download_id"])
     near = ops.nearest(F.col("features"), res.centroids)
     return pts.select("download_id", "features", near["cluster"].alias("cluster"))
+
+
+def site_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The site that each point's measurements suggest, learned from all other points.
+    The model is saved under model_dir, for ``labels.predict`` on later points."""
+    site = F.nullif(F.lower(F.trim("label")), F.lit(""))
+    pts = materialize(_points(spark, data_dir).select("file", "line_no", "features", site.alias("site")))
+    path = model_dir or new_work_dir(spark, "site_model")
+    write_table(labels.learn(pts), path)
+    return labels.predict(pts, spark.read.parquet(path)).select("file", "line_no", "site", "predicted")

@@ -159,3 +159,13 @@ FROM valid
 WHERE retrieval_stage = 'api_client.rb' AND regexp_matches(rest, 'Remaining: [0-9]')
 GROUP BY 1, 2
 """
+STREAM_RETRY_SUCCESS = LOG_RECORDS + r"""
+, requests AS (
+  SELECT file, line_no, download_id, ts, regexp_extract(rest, 'codehub\.example/([^?, ]*)', 1) AS path, strpos(rest, 'Failed request') > 0 AS failed
+  FROM valid WHERE retrieval_stage = 'api_client.rb' AND (strpos(rest, 'http://') > 0 OR strpos(rest, 'https://') > 0) AND path <> ''
+    AND ts >= try_strptime(regexp_extract(file, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), '%Y-%m-%d') - INTERVAL 4 DAY
+)
+SELECT f.file, f.line_no, f.download_id, f.path, f.ts, min(s.ts) AS success_ts FROM requests f LEFT JOIN requests s
+  ON s.path = f.path AND NOT s.failed AND s.ts > f.ts AND s.ts <= f.ts + INTERVAL 6 HOUR
+WHERE f.failed GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators import search as search_ops
 from strata.operators import text as ops
 from strata.plans.common import SENTENCES, materialize, raw_lines, valid_logs
 from strata.session import new_work_dir
@@ -64,3 +65,11 @@ def word_pair_count_job(spark: SparkSession, data_dir: str, out_dir: str | None
         .selectExpr("split(value, '\\t', 2) AS f")
         .selectExpr("f[0] AS pair", "CAST(f[1] AS BIGINT) AS n")
     )
+
+
+def sentence_search(spark: SparkSession, data_dir: str, query: str = "mika neka ruka", k: int = 100, index: str | None = None) -> DataFrame:
+    """The sentences most relevant to a few words.  Without an index to ask, one is written first."""
+    if index is None:
+        index = new_work_dir(spark, "word_index")
+        search_ops.write_word_index(_sentences(spark, data_dir), index)
+    return search_ops.search(spark, index, query, k)

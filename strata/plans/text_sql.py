@@ -33,3 +33,13 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, pair) AS INTEGER) AS rank, pair,
   SELECT t[i] || ' ' || t[i + 1] AS pair, CAST(count(*) AS BIGINT) AS n
   FROM toks, unnest(range(1, len(t))) u(i) GROUP BY 1) ORDER BY n DESC, pair LIMIT 100
 """
+SENTENCE_SEARCH = SENTENCES + """
+, long AS (SELECT file, line_no, len(t) AS l, t FROM toks WHERE len(t) > 0),
+hits AS (SELECT file, line_no, l, w, count(*) AS f FROM long, unnest(t) u(w) WHERE w IN ('mika', 'neka', 'ruka') GROUP BY ALL),
+held AS (SELECT w, count(*) AS d FROM hits GROUP BY w),
+scored AS (
+  SELECT file, line_no, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / a))), 6) AS score
+  FROM hits JOIN held USING (w), (SELECT count(*) AS n, avg(l) AS a FROM long) GROUP BY file, line_no)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, file, line_no) AS INTEGER) AS rank, file, line_no, score, sentence
+FROM scored JOIN sentences USING (file, line_no) ORDER BY rank LIMIT 100
+"""
