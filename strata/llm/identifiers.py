@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm import arrays
 from strata.llm.tables import read
 from strata.sources.tables import keep
 
@@ -40,6 +41,8 @@ TURNS = 3
 CONTEXT_CHARS = 64
 #: Slots of the table that tells tasks which hashes to look for; clashes are sorted out afterwards.
 SLOTS = 1 << 22
+#: Whether a character is white space; none is from the last entry on.
+SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -108,6 +111,37 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
+def _range_slots(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Slot of each range of characters."""
+    values = (chars.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return arrays.range_hashes(values, starts, ends) % np.uint64(SLOTS)
+
+
+def _chars(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def _pattern_hash(pattern: str) -> int:
+    """Hash of a pattern; its remainder by SLOTS is the slot of the pattern's last word."""
+    word = _chars(pattern.rsplit(" ", 1)[-1])
+    return _hash(pattern) // SLOTS * SLOTS + int(_range_slots(word, np.array([0]), np.array([len(word)]))[0])
+
+
+def _after_marked(folded: str, marked: np.ndarray) -> list[int]:
+    """Starts of the tokens whose pattern ends in a marked word, all found at once."""
+    chars = _chars(folded)
+    space = SPACES[np.minimum(chars, len(SPACES) - 1)]
+    inside = ~space & (chars != ord("=")) & (chars != ord(":"))
+    at = np.arange(len(chars))
+    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    last = np.maximum.accumulate(np.where(space, -1, at))[starts - 1]
+    near = (last >= 0) & (last >= starts - CONTEXT_CHARS)
+    starts, last = starts[near], last[near]
+    begins = np.maximum.accumulate(np.where(space, at + 1, 0))[last]
+    slots = _range_slots(chars, np.maximum(begins, starts - CONTEXT_CHARS), last + 1)
+    return starts[marked[slots] > 0].tolist()
+
+
 def _starts(text: str) -> Iterator[int]:
     """Tokens start after white space, a quote, = or :."""
     return (m.start() for m in _PIECE.finditer(text))
@@ -139,7 +173,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
                 folded = _folded(value) if spans else ""
                 all_spans.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
                 patterns = [(_pattern(folded, start), value[start:end], kind) for kind, start, end in spans]
-                all_seeds.append([{"pattern": _hash(p), "instance": _hash(i), "kind": kind} for p, i, kind in patterns if p])
+                all_seeds.append([{"pattern": _pattern_hash(p), "instance": _hash(i), "kind": kind} for p, i, kind in patterns if p])
             yield pa.record_batch([batch.column(0), pa.array(all_spans, pa.list_(span)), pa.array(all_seeds, pa.list_(seed))], [key, "spans", "seeds"])
 
     schema = (f"`{key}` {docs.schema[key].dataType.simpleString()}, spans array<struct<kind:string,start:bigint,end:bigint>>, "
@@ -151,20 +185,28 @@ def mentions(docs: DataFrame, wanted: DataFrame, by: str, key: str = "doc_id", t
     """(key, pattern, instance, start, end) of all tokens outside fixed formats whose
     pattern or instance, as ``by`` says, is in that column of wanted."""
     wanted = wanted.select(by).distinct()
-    slots = np.zeros(SLOTS, np.uint8)
-    slots[wanted.select((F.col(by) % SLOTS).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = 1
-    shared = docs.sparkSession.sparkContext.broadcast(slots.tobytes())
+
+    def slots(of: Column) -> bytes:
+        out = np.zeros(SLOTS, np.uint8)
+        out[wanted.select((of % SLOTS).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = 1
+        return out.tobytes()
+
+    # Patterns are looked for by their last word first, then by their upper bits.
     by_pattern = by == "pattern"
+    tables = [slots(F.col(by)), slots(F.floor(F.col(by) / SLOTS)) if by_pattern else b""]
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = shared.value
+        marked, marked_upper = (np.frombuffer(table, np.uint8) for table in shared.value)
         for batch in batches:
             rows, out = [], []
             for row, value in enumerate(batch.column(1)):
                 value, taken, i = value.as_py() or "", None, 0
-                folded, starts = _folded(value), _starts(value)
+                folded = _folded(value)
                 if by_pattern:
-                    starts = [x for x in starts if marked[_hash(_pattern(folded, x)) % SLOTS]]
+                    starts = [x for x in _after_marked(folded, marked) if marked_upper[_hash(_pattern(folded, x)) // SLOTS % SLOTS]]
+                else:
+                    starts = _starts(value)
                 for start, end in _tokens(value, starts):
                     if not by_pattern and not marked[_hash(value[start:end]) % SLOTS]:
                         continue
@@ -175,7 +217,7 @@ def mentions(docs: DataFrame, wanted: DataFrame, by: str, key: str = "doc_id", t
                     pattern = _pattern(folded, start)
                     if pattern and not (i < len(taken) and taken[i][0] < end):
                         rows.append(row)
-                        out.append((_hash(pattern), _hash(value[start:end]), start, end))
+                        out.append((_pattern_hash(pattern), _hash(value[start:end]), start, end))
             columns = np.array(out, np.int64).reshape(-1, 4).T
             yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)], [key, "pattern", "instance", "start", "end"])
 
@@ -225,7 +267,9 @@ def identify(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     marked = mentions(docs, patterns, "pattern", key, text).join(patterns, "pattern")
     # Tokens that end together lie within each other: the best pattern's is taken, or else the shortest.
     best = marked.groupBy(key, "end").agg(F.max(F.struct("score", "start", "kind")).alias("b")).select(key, "b.kind", "b.start", "end")
-    more = best.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.concat(F.lit("context-"), "kind").alias("kind"), "start", "end"))).alias("more"))
+    nth = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).alias("nth")
+    by_kind = F.array_sort(F.collect_list(F.struct(nth, "start", "end", F.concat(F.lit("context-"), "kind").alias("kind"))))
+    more = best.groupBy(key).agg(F.transform(by_kind, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("more"))
     return found.select(key, "spans").join(more, key, "left").select(key, "spans", F.coalesce("more", none).alias("more"))
 
 

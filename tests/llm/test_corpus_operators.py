@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,6 +160,20 @@ def test_identifiers(spark):
     assert found[2] == found[3] == ([], [])
 
 
+def test_words_before_tokens_are_found_at_once():
+    """Against the plain search, with spaces, quotes and long words of all kinds."""
+    rng = random.Random(4)
+    parts = ["id:", "Mail", "mail", "=", " ", "  ", "\n", "\u3000", "\u00a0", '"', "'", "é", "İ", "x" * 70, "a.b", "\x1c", "東"]
+    marked = np.zeros(identifiers.SLOTS, np.uint8)
+    marked[[identifiers._pattern_hash(p) % identifiers.SLOTS for p in ("mail", "for id:", "é")]] = 1
+    for _ in range(2000):
+        text = "".join(rng.choice(parts) for _ in range(12))
+        folded = identifiers._folded(text)
+        patterns = ((x, identifiers._pattern(folded, x)) for x in identifiers._starts(text))
+        want = [x for x, p in patterns if p and marked[identifiers._pattern_hash(p) % identifiers.SLOTS]]
+        assert identifiers._after_marked(folded, marked) == want
+
+
 def test_contexts_discover_identifiers(spark):
     """Most numbers after 'call me' are phone numbers; the made-up local ones are found by their context."""
     texts = [f"please call me +4930{i:07d} today" for i in range(40)] + [f"please call me 0{i:06d} today" for i in range(10)] + ["item 1234567 sold"] * 30
