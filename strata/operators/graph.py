@@ -12,7 +12,7 @@ def _point_to_least(edges: DataFrame, orient_down: bool) -> DataFrame:
     """One round of re-linking.  Every node u looks at its neighbours (only the
     smaller ones with orient_down, else all) and at itself, takes the least node
     m, and links those neighbours (else only the larger ones) to m."""
-    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    down = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     if orient_down:
         least = down.groupBy("u").agg(F.min("v").alias("m"))
         out = down.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
@@ -24,6 +24,13 @@ def _point_to_least(edges: DataFrame, orient_down: bool) -> DataFrame:
     return out.where("a <> b").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every edge (a, b) leads from a node with no other edge to the centre of a star."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+    ends = ends.unionAll(edges.select(F.col("b"), F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return ends.where(F.col("out") + F.col("in") > 1).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (a, b), where component is
     the least node that can be reached, the node itself included.
@@ -35,13 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shared folder.  Self-links, repeated and reversed edges are harmless; rows
     with a null end are left out."""
     nodes = edges.where("a IS NOT NULL AND b IS NOT NULL")
-    state = F.struct(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")))
-    current, before = keep(nodes.where("a <> b").select("a", "b"), "edges"), None
-    while True:
-        now = current.agg(state.alias("s")).first()["s"]
-        if now == before:
-            break
-        before = now
+    joined = nodes.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = keep(joined.distinct(), "edges")
+    while not _all_stars(current):
         current = keep(_point_to_least(_point_to_least(current, orient_down=False), orient_down=True), "edges")
     alone = nodes.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
     linked = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
