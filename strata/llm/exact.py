@@ -15,9 +15,8 @@ Long documents never move as a whole.  All steps are DataFrame operations.
 
 Defined cases: a null text counts as empty, and all empty texts are equal.  Of
 equal texts, the one with the most characters stays, then the one with the
-smallest key; of rows that repeat a key too, each is reported and all of them
-share the fate of their key.  Other columns are ignored by ``copies`` and kept by
-``drop_copies``.
+smallest key; rows that repeat a key and a text share one fate, and a null key
+counts as the smallest.  Other columns are ignored by ``copies`` and kept by ``drop_copies``.
 """
 
 from __future__ import annotations
@@ -63,9 +62,13 @@ def copies(docs: DataFrame, key: str = "doc_id", text: str = "text", fingerprint
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """docs without the rows of which an equal text stays elsewhere."""
-    gone = copies(docs, key, text).where("NOT kept").select(key)
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    """docs without the rows of which an equal text stays elsewhere.  Rows are told by
+    key and text, so that another text under the same key stays."""
+    gone = copies(docs, key, text).where("NOT kept").select(F.col(key).alias("_gone"), F.xxhash64("text_sha256").alias("_digest")).distinct()
+    # Written first: while this table is small, Spark leaves the texts where they are.
+    gone = keep(gone, "dropped")
+    digest = F.xxhash64(F.sha2(normalised(docs[text]).cast("binary"), 256))
+    return docs.join(gone, docs[key].eqNullSafe(gone["_gone"]) & (digest == gone["_digest"]), "left_anti")
 
 
 def copies_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import arrays
-from strata.llm.tables import bounded_sample, in_fold, read
+from strata.llm.tables import in_fold, read, sample_by_label
 
 SLOTS = 1 << 15
 SIZES = (1, 2, 3)
 SMOOTHING = 0.5
-#: Labelled rows that a model is fitted on at most.
-TRAINING_ROWS = 20_000
+#: Labelled rows of each language that a model is fitted on at most.
+TRAINING_ROWS = 4_000
 UNKNOWN = "und"
 
 
@@ -77,8 +77,7 @@ class Model:
     def posteriors(self, block: arrays.Block) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each class for each row (rows x classes), and the number of letters by row."""
         slots, rows, n_letters = text_grams(block)
-        score = np.stack([np.bincount(rows, self.log_p[slots, c], block.rows) for c in range(len(self.classes))], 1)
-        score += self.prior
+        score = np.stack([np.bincount(rows, self.log_p[slots, c], block.rows) for c in range(len(self.classes))], 1) + self.prior
         p = np.exp(score - score.max(1, keepdims=True))
         return p / p.sum(1, keepdims=True), n_letters
 
@@ -86,10 +85,11 @@ class Model:
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
         max_rows: int = TRAINING_ROWS) -> Model | None:
     """Naive Bayes over the rows that have a text and a label; None without any.
-    At most about max_rows rows are used.  Counting is done by Spark; what
+    Of each label, at most about max_rows rows are used, and all rows of a label
+    that has no more; the prior counts all rows.  Counting is done by Spark; what
     reaches the driver is bounded by the number of slots and labels."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    rows = bounded_sample(rows.select(key, text, label), key, max_rows)
+    rows, sizes = sample_by_label(rows.select(key, text, label), key, label, max_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -99,22 +99,20 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang", key: str =
                 slots, row, _ = text_grams(block)
                 own = np.array(labels[block.first : block.first + block.rows], object)[row]
                 for name in set(labels[block.first : block.first + block.rows]):
-                    total = totals.setdefault(name, np.zeros(SLOTS + 1, np.int64))
-                    total[:SLOTS] += np.bincount(slots[own == name], minlength=SLOTS)
-                    total[SLOTS] += labels[block.first : block.first + block.rows].count(name)
+                    totals[name] = totals.get(name, 0) + np.bincount(slots[own == name], minlength=SLOTS)
         for name, total in totals.items():
             at = np.flatnonzero(total)
             yield pa.record_batch([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(total[at])], ["label", "slot", "n"])
 
     counts = rows.select(text, label).mapInArrow(count, "label string, slot bigint, n bigint")
     got = counts.groupBy("label", "slot").agg(F.sum("n").alias("n")).toPandas()
-    if got.empty:
+    if not sizes:
         return None
-    classes = sorted(got["label"].unique())
-    table = np.zeros((SLOTS + 1, len(classes)))
-    table[got["slot"], got["label"].map({c: i for i, c in enumerate(classes)})] = got["n"]
-    grams = table[:SLOTS] + SMOOTHING
-    return Model(classes, np.log(grams / grams.sum(0)), np.log(table[SLOTS] / table[SLOTS].sum()))
+    classes = sorted(sizes)
+    table = np.full((SLOTS, len(classes)), SMOOTHING)
+    table[got["slot"], got["label"].map({c: i for i, c in enumerate(classes)})] += got["n"]
+    prior = np.array([sizes[c] for c in classes], float)
+    return Model(classes, np.log(table / table.sum(0)), np.log(prior / prior.sum()))
 
 
 def predict(docs: DataFrame, model: Model | None, key: str = "doc_id", text: str = "text") -> DataFrame:

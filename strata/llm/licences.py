@@ -1,10 +1,11 @@
 """Licence scan: an exact set-similarity join of runs of words with licence notices.
 
-A text carries a notice when some run of its words, twice as long as the longest
-notice at most, holds at least the given share of the notice's distinct words
-and also what tells the licence from others, such as its name and version.
+A text carries a notice when some run of its words holds at least the given share
+of the notice's distinct words and also what tells the licence from others, such as
+its name and version.  A run is longer than its notice by the same share at most, so
+that words scattered over a paragraph don't add up to a short notice.
 Runs cross line ends, since notices are usually wrapped.  Texts are cut into
-blocks that overlap by the length of a run, so every run lies within a block.  To
+blocks that overlap by the length of the longest run, so every run lies within a block.  To
 find the blocks to look at closely without comparing everything, words are ordered
 by their frequency in the whole corpus, rarest first:
 
@@ -40,14 +41,20 @@ from strata.llm.tables import read
 
 #: Phrases that name a licence, with their labels.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
-#: Opening or typical sentences of licence notices, with their labels.
+#: Typical sentences of licence texts and of the notices that refer to them, with their labels.
 NOTICES = [
     ("mit-notice", "Released under the MIT License"),
     ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mit-notice", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("isc-notice", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("apache-2.0-notice", "Licensed under the Apache License, Version 2.0"),
     ("gpl-3.0-notice", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("lgpl-notice", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("agpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"),
     ("bsd-notice", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd-notice", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation"),
+    ("unlicense-notice", "This is free and unencumbered software released into the public domain"),
     ("mpl-2.0-notice", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-nc-4.0-notice", "Licensed under CC BY-NC 4.0"),
     ("cc-by-4.0-notice", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -55,12 +62,17 @@ NOTICES = [
 ]
 #: What a run must hold besides to carry a notice: of each group, one of the phrases.
 TELLING = {
-    "Released under the MIT License": [["the mit", "mit license"]],
+    "Released under the MIT License": [["mit license", "mit licence"]],
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": [
         ["software and associated documentation"]],
     "Licensed under the Apache License, Version 2.0": [["apache"], ["2 0", "version 2"]],
     "This work is licensed under the GNU General Public License, version 3": [["gnu general public"], ["version 3", "v 3", "v3", "license 3"]],
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": [["gnu general public"]],
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": [
+        ["gnu lesser general public", "gnu library general public"]],
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": [
+        ["affero general public"]],
+    "This is free and unencumbered software released into the public domain": [["unencumbered software"]],
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": [["mozilla"], ["2 0", "v 2", "version 2"]],
     "Licensed under CC BY-NC 4.0": [["by nc 4", "by nc license 4", "by nc version 4"]],
     "This work is licensed under a Creative Commons Attribution 4.0 International License": [["attribution 4", "attribution international 4", "attribution version 4"]],
@@ -85,20 +97,20 @@ class Notices:
 
     known: np.ndarray  # sorted word hashes
     number: np.ndarray  # number of each
-    sets: list[tuple[str, np.ndarray, int]]  # label, sorted numbers, words needed
+    sets: list[tuple[str, np.ndarray, int, int]]  # label, sorted numbers, words needed, longest run
     prefixes: dict[int, list[int]]  # word number -> notices that have it in their prefix
     telling: list[list[list[np.ndarray]]]  # for each notice, groups of phrases as word hashes
-    run_words: int
+    run_words: int  # of the longest run of all
 
     def matches(self, words: np.ndarray, h: np.ndarray) -> Iterator[tuple[str, float]]:
         """Notices that a run within a block carries, with their highest containment,
         given the number (-1 if unknown) and the hash of each word."""
         for which in self.candidates(np.unique(words[words >= 0])):
-            label, own, needed = self.sets[which]
-            runs = np.arange(max(1, len(words) - self.run_words + 1))
-            shared = sum(_inside(runs, self.run_words, np.flatnonzero(words == x)).astype(int) for x in own)
+            label, own, needed, size = self.sets[which]
+            runs = np.arange(max(1, len(words) - size + 1))
+            shared = sum(_inside(runs, size, np.flatnonzero(words == x)).astype(int) for x in own)
             for group in self.telling[which]:
-                shared = shared * np.any([_inside(runs, self.run_words - len(p) + 1, _phrase_starts(h, np.zeros(len(h)), p)) for p in group], axis=0)
+                shared = shared * np.any([_inside(runs, size - len(p) + 1, _phrase_starts(h, np.zeros(len(h)), p)) for p in group], axis=0)
             if shared.max() >= needed:
                 yield label, int(shared.max()) / len(own)
 
@@ -108,7 +120,7 @@ class Notices:
         seen: set[int] = set()
         for j, x in enumerate(numbers.tolist()):
             for which in self.prefixes.get(x, ()):
-                _, own, needed = self.sets[which]
+                _, own, needed, _ = self.sets[which]
                 if which in seen or len(numbers) < needed:
                     continue
                 seen.add(which)
@@ -141,14 +153,14 @@ def order_notices(docs: DataFrame, notices: list[tuple[str, str]], text: str = "
     number = np.empty(len(known), np.int64)
     number[np.lexsort((known, frequency))] = np.arange(len(known))
     ordered, prefixes = [], {}
-    for which, (label, own, _) in enumerate(sets):
+    for which, (label, own, n) in enumerate(sets):
         own = np.sort(number[np.searchsorted(known, own)])
         needed = max(1, math.ceil(containment * len(own) - 1e-9))
-        ordered.append((label, own, needed))
+        ordered.append((label, own, needed, int(n / containment)))
         for x in own[: len(own) - needed + 1].tolist():
             prefixes.setdefault(x, []).append(which)
     groups = [[[_hashes(phrase) for phrase in group] for group in telling.get(notice, [])] for _, notice in notices]
-    return Notices(known, number, ordered, prefixes, groups, 2 * max(n for _, _, n in sets))
+    return Notices(known, number, ordered, prefixes, groups, max(size for *_, size in ordered))
 
 
 def _phrase_starts(h: np.ndarray, row: np.ndarray, phrase: np.ndarray) -> np.ndarray:

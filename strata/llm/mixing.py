@@ -12,7 +12,8 @@ gathered.
 Defined cases: a null or empty text has no words and rate 1.  A target of 0 removes
 what surely belongs to the domain; targets of unknown domains, and targets that sum
 to 0, raise an error.  Without any labelled row all rates are 1.  Equal texts get
-equal rates; how often a row is drawn also depends on its key.  Documents keep all their columns in ``mix``.
+equal rates; how often a row is drawn also depends on its key, which may be null or
+repeated.  Documents keep all their columns in ``mix``.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def memberships(docs: DataFrame, model: language.Model, key: str, text: str) -> DataFrame:
-    """(_key, n_words, posterior) for every row."""
+def memberships(docs: DataFrame, model: language.Model, text: str, carried: list[str]) -> DataFrame:
+    """(row, n_words, posterior) for every row, where row holds the carried columns."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,9 +51,10 @@ def memberships(docs: DataFrame, model: language.Model, key: str, text: str) ->
                 p.append(shared.value.posteriors(block)[0])
             p = np.concatenate(p)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, p.size + 1, p.shape[1], dtype=np.int32)), pa.array(p.ravel()))
-            yield pa.record_batch([batch.column(0), pa.array(np.concatenate(n)), lists], ["_key", "n_words", "posterior"])
+            yield pa.record_batch([batch.column(0), pa.array(np.concatenate(n)), lists], ["row", "n_words", "posterior"])
 
-    return docs.select(key, text).mapInArrow(run, f"_key {docs.schema[key].dataType.simpleString()}, n_words bigint, posterior array<double>")
+    rows = docs.select(F.struct(*carried).alias("row"), text)
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_words bigint, posterior array<double>")
 
 
 def rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -110,12 +112,10 @@ def solve(members: DataFrame, domains: list[str], targets: dict[str, float] | No
     return steps
 
 
-def weigh(docs: DataFrame, targets: dict[str, float] | None = None, domain: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_words, domain, rate, copies) for every row: its likeliest domain, its
-    rate, and how often to draw it: the rate rounded up or down by a hash of the
-    key, so that the mean is kept."""
+def _weighed(docs: DataFrame, targets: dict[str, float] | None, domain: str, key: str, text: str, carried: list[str]) -> DataFrame:
+    """(row, n_words, domain, rate, copies) for every row, where row holds the carried columns, the key among them."""
     model = language.fit(docs, text, domain, key) or language.Model([""], np.zeros((language.SLOTS, 1)), np.zeros(1))
-    members = keep(memberships(docs, model, key, text), "memberships")
+    members = keep(memberships(docs, model, text, carried), "memberships")
     steps, domains = solve(members, model.classes, targets), model.classes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +123,24 @@ def weigh(docs: DataFrame, targets: dict[str, float] | None = None, domain: str
             n, p = batch.column(1).to_numpy(), _matrix(batch.column(2)) if len(batch) else np.zeros((0, 1))
             names = pa.array(np.array(domains, object)[p.argmax(1)], pa.string())
             yield pa.record_batch([batch.column(0), batch.column(1), names, pa.array(np.where(n > 0, rates(p, steps), 1.0) if len(batch) else np.zeros(0))],
-                                  [key, "n_words", "domain", "rate"])
+                                  ["row", "n_words", "domain", "rate"])
 
-    rated = members.mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_words bigint, domain string, rate double")
-    luck = F.pmod(F.xxhash64(F.col(key), F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
+    rated = members.mapInArrow(run, f"row {members.schema['row'].dataType.simpleString()}, n_words bigint, domain string, rate double")
+    luck = F.pmod(F.xxhash64(F.col("row")[key], F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
 
+def weigh(docs: DataFrame, targets: dict[str, float] | None = None, domain: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, n_words, domain, rate, copies) for every row: its likeliest domain, its
+    rate, and how often to draw it: the rate rounded up or down by a hash of the
+    key, so that the mean is kept."""
+    return _weighed(docs, targets, domain, key, text, [key]).select(f"row.{key}", "n_words", "domain", "rate", "copies")
+
+
 def mix(docs: DataFrame, targets: dict[str, float] | None = None, domain: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:
     """docs that are drawn at least once, with the column ``copies`` (an older one of that name is replaced)."""
-    drawn = weigh(docs, targets, domain, key, text).where("copies > 0").select(F.col(key).alias("_drawn"), F.col("copies").alias("_copies")).dropDuplicates(["_drawn"])
-    kept = docs.join(drawn, docs[key] == F.col("_drawn")).drop("_drawn")
-    return kept.drop("copies").withColumnRenamed("_copies", "copies")
+    carried = [c for c in docs.columns if c != "copies"]
+    return _weighed(docs, targets, domain, key, text, carried).where("copies > 0").select("row.*", "copies")
 
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -334,7 +334,8 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", size: i
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """docs with one document of each component."""
-    gone = components(docs, key, text, size, percent).where("NOT kept").select(key)
+    # Written first: while this table is small, Spark leaves the texts where they are.
+    gone = keep(components(docs, key, text, size, percent).where("NOT kept").select(key), "dropped")
     return docs.join(gone, key, "left_anti").select(*docs.columns)
 
 

@@ -25,3 +25,13 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
         return df
     scale = 1 << 30
     return df.where(F.pmod(F.xxhash64(key), F.lit(scale)) < int(scale * max_rows / n))
+
+
+def sample_by_label(df: DataFrame, key: str, label: str, max_rows: int) -> tuple[DataFrame, dict]:
+    """Of each label all rows if there are at most max_rows, else about max_rows of
+    them, chosen as in bounded_sample; and the number of rows of each label."""
+    sizes = {name: n for name, n in df.groupBy(label).count().collect()}
+    scale = 1 << 30
+    shares = [F.lit(x) for name, n in sizes.items() for x in (name, int(scale * min(1.0, max_rows / n)))]
+    chosen = df.where(F.pmod(F.xxhash64(key), F.lit(scale)) < F.create_map(*shares)[F.col(label)]) if sizes else df
+    return chosen, sizes

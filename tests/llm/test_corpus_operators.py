@@ -220,6 +220,11 @@ def test_licence_notices_wrapped_over_lines(spark):
 
 def test_notices_of_similar_licences_are_told_apart(spark):
     cases = {
+        "He studied at the MIT under Prof Smith and later got a driving license.": [],
+        "She worked under the MIT professor and released a license": [],
+        "This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n * License": ["gpl", "lgpl-notice"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": ["agpl-notice", "gpl"],
+        "Released under the MIT Licence": ["mit-notice"],
         "Released under the BSD License": [],
         "Released under the MIT License": ["mit", "mit-notice"],
         "Licensed under the Mozilla Public License, Version 2.0": [],
@@ -255,6 +260,15 @@ def test_language_of_unlabelled_texts(labelled):
     assert {x for x, in result(language.predict(labelled, language.fit(labelled.where("false"))), "lang_pred").values()} == {"und"}
 
 
+def test_rare_languages_stay_in_the_training_sample(labelled):
+    model = language.fit(labelled, max_rows=60)
+    assert model.classes == ["one", "two"]
+    found = result(language.predict(labelled, model), "lang_pred")
+    assert all(found[i][0] == ("one" if i % 4 else "two") for i in range(0, 200, 3))
+    counts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").groupBy("lang").count().orderBy("lang").collect()
+    assert np.exp(model.prior) == pytest.approx([c[1] / sum(n for _, n in counts) for c in counts])
+
+
 def test_quality_separates_labelled_sides(labelled):
     model = quality.fit(labelled, labelled.where("doc_id % 5 <> 0"))
     found = result(quality.score(labelled, model), "score")
@@ -272,6 +286,20 @@ def test_mixing_reaches_targets(labelled):
         mixing.weigh(labelled, {"three": 1.0})
 
 
+def test_mixing_keeps_documents_without_or_with_repeated_keys(spark):
+    rows = [(None, "ab cd", "x", 7), (None, "ef gh", "x", 8), (1, "ab ef", "x", 9), (1, "cd gh", "x", 9), (2, None, None, 9), (3, "", "x", 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies int")
+    mixed = mixing.mix(table)
+    assert mixed.columns == ["doc_id", "text", "lang", "copies"]
+    assert sorted(map(str, mixed.collect())) == sorted(str(r) for r in table.withColumn("copies", F.lit(1)).collect())
+
+
+def test_dropping_copies_keeps_other_texts_under_their_key(spark):
+    rows = [(1, "a b"), (2, "ab"), (2, "other"), (None, "c"), (3, "c"), (4, None), (5, " ")]
+    left = exact.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in left.collect()} == {(1, "a b"), (2, "other"), (None, "c"), (5, " ")}
+
+
 def test_empty_table(docs):
     none = docs.where("false")
     phrases = decontaminate.load_phrases(none, "doc_id")
