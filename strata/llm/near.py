@@ -274,10 +274,8 @@ def links(reps: DataFrame, docs: DataFrame, key: str, text: str, size: int, perc
     crowded = buckets.groupBy("bucket", "band").count().where("count > 1").drop("count")
     buckets = keep(buckets.join(crowded, ["bucket", "band"]), "buckets")
     sets = _shingles(docs, keep(buckets.select("id").distinct(), "compared"), key, text, size)
-    component = buckets.select(F.col("id").alias("node"), F.col("id").alias("component")).distinct()
-    joined, turn = component.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a <> b"), 0
+    labelled, joined, turn = buckets.withColumn("component", F.col("id")), None, 0
     while True:
-        labelled = buckets.join(component, F.col("id") == F.col("node"), "left").select("bucket", "band", "id", F.coalesce("component", "id").alias("component"))
         by_component = labelled.groupBy("bucket", "band", "component").agg(
             F.count(F.lit(1)).alias("n"), F.min_by("id", F.xxhash64("id", "band", F.lit(turn))).alias("pivot")
         )
@@ -288,12 +286,14 @@ def links(reps: DataFrame, docs: DataFrame, key: str, text: str, size: int, perc
         likely = _compare_pairs(mixed.where("component <> largest").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(), reps, percent)
         tried = keep(likely.groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a")).select("a", "b"), "pairs")
         new = keep(_confirm(tried, sets, percent), "links")
+        found = new if joined is None else joined.unionAll(new)
         turn += 1
         if new.count() <= STOP_SHARE * tried.count():
-            return joined.unionAll(new).unionAll(_rest(mixed, sets, percent))
+            return found.unionAll(_rest(mixed, sets, percent))
         # Earlier links count as stars: each text and its component's first.
-        component = keep(connected_components(joined.unionAll(new)), "components")
+        component = keep(connected_components(found), "components")
         joined = component.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labelled = buckets.join(component, F.col("id") == F.col("node"), "left").select("bucket", "band", "id", F.coalesce("component", "id").alias("component"))
 
 
 def _rest(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
