@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from strata.llm import arrays, language
 from strata.llm.tables import read
@@ -53,8 +54,8 @@ def memberships(docs: DataFrame, model: language.Model, text: str, carried: list
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, p.size + 1, p.shape[1], dtype=np.int32)), pa.array(p.ravel()))
             yield pa.record_batch([batch.column(0), pa.array(np.concatenate(n)), lists], ["row", "n_words", "posterior"])
 
-    rows = docs.select(F.struct(*carried).alias("row"), text)
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, n_words bigint, posterior array<double>")
+    rows = docs.select(F.struct(*(f"`{c}`" for c in carried)).alias("row"), text)
+    return rows.mapInArrow(run, StructType([rows.schema["row"]]).add("n_words", LongType()).add("posterior", ArrayType(DoubleType())))
 
 
 def rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
@@ -125,7 +126,8 @@ def _weighed(docs: DataFrame, targets: dict[str, float] | None, domain: str, key
             yield pa.record_batch([batch.column(0), batch.column(1), names, pa.array(np.where(n > 0, rates(p, steps), 1.0) if len(batch) else np.zeros(0))],
                                   ["row", "n_words", "domain", "rate"])
 
-    rated = members.mapInArrow(run, f"row {members.schema['row'].dataType.simpleString()}, n_words bigint, domain string, rate double")
+    schema = StructType([members.schema["row"]]).add("n_words", LongType()).add("domain", StringType()).add("rate", DoubleType())
+    rated = members.mapInArrow(run, schema)
     luck = F.pmod(F.xxhash64(F.col("row")[key], F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + luck).cast("int"))
 
@@ -134,7 +136,7 @@ def weigh(docs: DataFrame, targets: dict[str, float] | None = None, domain: str
     """(key, n_words, domain, rate, copies) for every row: its likeliest domain, its
     rate, and how often to draw it: the rate rounded up or down by a hash of the
     key, so that the mean is kept."""
-    return _weighed(docs, targets, domain, key, text, [key]).select(f"row.{key}", "n_words", "domain", "rate", "copies")
+    return _weighed(docs, targets, domain, key, text, [key]).select(F.col("row")[key].alias(key), "n_words", "domain", "rate", "copies")
 
 
 def mix(docs: DataFrame, targets: dict[str, float] | None = None, domain: str = "lang", key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -288,9 +288,11 @@ def test_mixing_reaches_targets(labelled):
 
 def test_mixing_keeps_documents_without_or_with_repeated_keys(spark):
     rows = [(None, "ab cd", "x", 7), (None, "ef gh", "x", 8), (1, "ab ef", "x", 9), (1, "cd gh", "x", 9), (2, None, None, 9), (3, "", "x", 9)]
-    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies int")
+    rows = [(*r, "more", {"a": 1}) for r in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies int, `n. words` string, row map<string, int>")
+    table = table.select("doc_id", "text", "lang", "`n. words`", "row", "copies")
     mixed = mixing.mix(table)
-    assert mixed.columns == ["doc_id", "text", "lang", "copies"]
+    assert mixed.columns == table.columns
     assert sorted(map(str, mixed.collect())) == sorted(str(r) for r in table.withColumn("copies", F.lit(1)).collect())
 
 
