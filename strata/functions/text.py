@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character other than an ASCII letter, ASCII digit or space becomes a space.
-NON_WORD = "[^a-zA-Z0-9 ]"
+# Every run of characters other than ASCII letters, ASCII digits and spaces becomes a space.
+NON_WORD = "[^a-zA-Z0-9 ]+"
 
 
 def tokens(text: Column) -> Column:
     """ASCII letters and digits only, lower case, split on spaces, empties dropped."""
     cleaned = F.lower(F.regexp_replace(text, NON_WORD, " "))
-    return F.filter(F.split(cleaned, " "), lambda w: w != F.lit(""))
+    return F.array_remove(F.split(cleaned, " "), "")
 
 
 def anchored_pairs(toks: Column) -> Column:

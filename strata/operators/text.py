@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions import text as T
+from strata.operators.logs import computed
 from strata.sources.lines import strip_cr
 
 
@@ -39,12 +40,12 @@ def token_rows(df: DataFrame, text_col: str, key_cols: list[str]) -> DataFrame:
 
 def pair_counts(df: DataFrame, text_col: str, mode: str = "adjacent") -> DataFrame:
     """Count word pairs within each text: 'adjacent' pairs or 'anchored'
-    (first word, later word) pairs.  Pairs are built per row from its token
-    array, exploded, and counted with map-side partial aggregation, so common
-    pairs are combined before the shuffle."""
-    toks = T.tokens(F.col(text_col))
+    (first word, later word) pairs.  Each text is split once; pairs are built per
+    row from its token array, exploded, and counted with map-side partial
+    aggregation, so common pairs are combined before the shuffle."""
+    toks = F.col("_tokens")
     pairs = T.adjacent_pairs(toks) if mode == "adjacent" else T.anchored_pairs(toks)
-    return df.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    return computed(df.select(text_col), _tokens=T.tokens(F.col(text_col))).select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
 
 
 def token_counts(df: DataFrame, text_col: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import search as search_ops
 from strata.operators import text as ops
-from strata.plans.common import SENTENCES, materialize, raw_lines, valid_logs
+from strata.operators.logs import once
+from strata.plans.common import SENTENCES, materialize, raw_lines, repeated_logs
 from strata.session import new_work_dir
 from strata.sources.tables import write_table
 
@@ -51,7 +53,7 @@ def word_pair_association(spark: SparkSession, data_dir: str, min_n: int = 5) ->
 
 def log_message_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacent word pairs over the messages of valid log records."""
-    return ops.pair_counts(valid_logs(spark, data_dir).select("rest"), "rest", mode="adjacent")
+    return ops.pair_counts(once(repeated_logs(spark, data_dir), rest=F.col("rest")), "rest", mode="adjacent")
 
 
 def word_pair_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

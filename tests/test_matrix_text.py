@@ -74,6 +74,13 @@ def test_skew_aware_join_equals_plain_join(spark):
         assert grid.k == "hot" and grid._rows * grid._columns >= 10
 
 
+def test_texts_are_split_once(spark):
+    """However often its pairs refer to the tokens, a text passes the tokenizer once."""
+    df = spark.createDataFrame([("a b c",)], "s string")
+    for mode in ("adjacent", "anchored"):
+        assert T.pair_counts(df, "s", mode)._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_pair_modes(spark):
     # Made-up sentences for the test.
     df = spark.createDataFrame([("The cat, the CAT!",), ("Café au lait",), ("Solo",), ("?!",)], "s string")
