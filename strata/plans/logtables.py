@@ -13,7 +13,7 @@ from strata.operators import index as idx
 from strata.operators import logs as ops
 from strata.plans.common import CRAWLER_LOG, raw_lines
 from strata.session import new_work_dir
-from strata.sources.lines import dedupe_lines, with_value
+from strata.sources.lines import dedupe_lines, nonempty_lines, with_value
 from strata.sources.tables import list_children, path_exists, write_table
 
 # --- typed log table ---------------------------------------------------------
@@ -21,7 +21,8 @@ from strata.sources.tables import list_children, path_exists, write_table
 
 def load_log_table(lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse raw log lines into ``out_dir/valid`` (partitioned by log_date) and
-    ``out_dir/quarantine`` (file, line_no, line, reason).  The parsed lines are
+    ``out_dir/quarantine`` (file, line_no, line, reason).  Repeated lines are
+    removed before parsing, while a row is just its text.  The parsed lines are
     persisted once for both writes; overwrite mode makes reruns replace
     rather than duplicate."""
     write_log_parts(lines, f"{out_dir}/valid", f"{out_dir}/quarantine")
@@ -29,13 +30,10 @@ def load_log_table(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_log_parts(lines: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    parsed = ops.split_lines(with_value(lines).where(F.length("value") > 0))
+    parsed = ops.split_lines(nonempty_lines(lines))
     ok = F.col("ts").isNotNull() & F.col("rest").isNotNull()
-    tagged = dedupe_lines(
-        parsed.select(
-            "file", "line_no", "value", L.utc_date(F.col("ts")).alias("log_date"), *ops.LOG_FIELDS,
-            ok.alias("_ok"),
-        )
+    tagged = parsed.select(
+        "file", "line_no", "value", L.utc_date(F.col("ts")).alias("log_date"), *ops.LOG_FIELDS, ok.alias("_ok")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(tagged.where("_ok").select(*ops.TABLE_COLUMNS), valid_path, ["log_date"])

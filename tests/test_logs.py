@@ -142,3 +142,13 @@ def test_a_line_is_split_once(lines_df):
     assert plan.count("split(value") == 1
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("split(" in line or "RLIKE" in line for line in filters)
+
+
+def test_lines_are_dealt_before_copies_are_removed(spark, lines_df):
+    """Reading tasks must not hold the lines of their whole split to compare them."""
+    from strata.sources.lines import nonempty_lines
+
+    lines = nonempty_lines(lines_df([("a", 1, "x"), ("a", 1, "x"), ("a", 2, "x"), ("b", 1, "")]))
+    assert sorted(tuple(r) for r in lines.collect()) == [("a", 1, "x"), ("a", 2, "x")]
+    plan = lines._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("Exchange")
