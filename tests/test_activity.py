@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import activity as ops
 from strata.operators import catalog as catalog_ops
+from strata.operators import templates
 from strata.operators.requests import overlapping_outages
 from strata.plans import activity, catalog, logs, requests
 from strata.plans import activity_sql as A
@@ -30,6 +31,17 @@ def test_query_matches_reference(spark, data_root, query, sql, folder):
     assert_same(query(spark, path), path, sql)
 
 
+def test_frequent_stages_are_cut_into_parts(spark):
+    """Made-up messages: one stage holds nearly all records; its templates must not depend on the cut."""
+    rows = [("busy", f"Added user u{n}", day(n % 9)) for n in range(300)] + [("rare", "Done", day(1)), ("none", "x", day(2))]
+    rows += [("none", f"y{n}", day(2)) for n in range(99)]
+    records = spark.createDataFrame(rows, "retrieval_stage string, rest string, ts timestamp")
+    (parts,) = templates.frequent_stages(records, 100).where("retrieval_stage = 'busy'").collect()
+    assert parts._rows == 3
+    got = {(r.retrieval_stage, r.template): r.n for r in templates.message_templates(records, least_records=100).collect()}
+    assert got == {("busy", "Added user *"): 300, ("rare", "Done"): 1, ("none", "*"): 100}
+
+
 def day(n, hour=0):
     return dt.datetime(2030, 4, 1) + dt.timedelta(days=n, hours=hour)
 
