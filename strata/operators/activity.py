@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,8 @@ def activity_cube(logs: DataFrame) -> DataFrame:
     stage, and for all their subtotals; null stands for 'all'.
 
     Records are first counted by dimensions and repository, so the subtotals are
-    built from those counts and not from the records."""
+    built from those counts and not from the records.  Each subset of the dimensions
+    is summed up on its own: a cube would hold every count eight times in one task."""
     rest = F.col("rest")
     repo = F.when(L.mentions_repo(rest), L.repo_key(rest))
     failed = L.is_http_request(F.col("retrieval_stage"), rest) & L.is_failed_request(rest)
@@ -27,9 +31,14 @@ def activity_cube(logs: DataFrame) -> DataFrame:
         retrieval_stage=F.col("retrieval_stage"), repo=F.col("repo"), failed=failed,
     )
     counted = rows.groupBy(*DIMENSIONS, "repo").agg(F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("failed"))
-    return counted.cube(*DIMENSIONS).agg(
-        F.sum("n").alias("n_records"), F.sum("failed").alias("n_failed"), F.count_distinct("repo").alias("n_repos")
-    ).where(F.col("n_records").isNotNull())
+    sums = [F.sum("n").alias("n_records"), F.sum("failed").alias("n_failed")]
+    # With all dimensions, each repository has a single count.
+    repos = {True: F.count("repo").alias("n_repos"), False: F.count_distinct("repo").alias("n_repos")}
+    subsets = [kept for size in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, size)]
+    parts = [counted.groupBy(*kept).agg(*sums, repos[len(kept) == len(DIMENSIONS)]).select(
+        *[(F.col(d) if d in kept else F.lit(None).cast(counted.schema[d].dataType)).alias(d) for d in DIMENSIONS], "n_records", "n_failed", "n_repos"
+    ) for kept in subsets]
+    return reduce(DataFrame.union, parts).where(F.col("n_records").isNotNull())
 
 
 def daily_repo_sketches(mentions: DataFrame) -> DataFrame:

@@ -42,6 +42,10 @@ def test_frequent_stages_are_cut_into_parts(spark):
     assert got == {("busy", "Added user *"): 300, ("rare", "Done"): 1, ("none", "*"): 100}
 
 
+def test_subtotals_are_summed_one_by_one(spark, sf0001):
+    assert "Expand" not in activity.activity_cube(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def day(n, hour=0):
     return dt.datetime(2030, 4, 1) + dt.timedelta(days=n, hours=hour)
 
