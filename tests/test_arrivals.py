@@ -58,3 +58,15 @@ def test_saved_model_serves_only_the_same_start(spark, tmp_path):
     points = spark.createDataFrame([([float(x), 0.0],) for x in range(12)], "features array<double>")
     for start in ([[0.0, 0.0], [11.0, 0.0]], [[0.0, 0.0], [5.0, 0.0], [11.0, 0.0]]):
         assert len(cluster.fit(points, start, model_dir=str(tmp_path / "model")).centroids) == len(start)
+
+
+def test_enriched_mentions_pass_the_seen_lines_once(spark, lines_df, tmp_path):
+    """Made-up log: a line shipped twice and one without a mention; the join reads written mentions."""
+    from strata.streaming import logstream
+
+    lines = [("a", 1, "INFO, 2030-04-01T00:00:01+00:00, c -- r.rb: Repo x/y was seen")] * 2 + [("a", 2, "INFO, 2030-04-01T00:00:02+00:00, c -- r.rb: idle")]
+    lines_df(lines).write.parquet(str(tmp_path / "in"))
+    catalog = spark.createDataFrame([("x/y", "f", 1, "1", "y", "C", "0")], "repo string, file string, line_no bigint, id string, name string, language string, deleted string")
+    logstream.run_catalog_enrich(logstream.line_stream(spark, str(tmp_path / "in")), catalog, str(tmp_path / "out"))
+    assert [(r.repo, r.log_line_no, r.cat_line_no) for r in logstream.read_enriched(spark, str(tmp_path / "out")).collect()] == [("x/y", 1, 1)]
+    assert spark.read.parquet(str(tmp_path / "out" / "mentions")).count() == 1
