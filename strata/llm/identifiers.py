@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import arrays
 from strata.llm.tables import read
 from strata.sources.tables import keep
 
@@ -40,7 +41,12 @@ TURNS = 3
 #: Characters that the pattern before an identifier is taken from.
 CONTEXT_CHARS = 64
 #: Slots of the table that tells tasks which hashes to look for; clashes are sorted out afterwards.
-SLOTS = 1 << 22
+SLOT_BITS = 22
+SLOTS = 1 << SLOT_BITS
+#: Last characters of a word that its slot depends on, besides its length.
+SLOT_CHARS = 4
+#: Characters of the texts that are searched together.
+BLOCK_CHARS = 1 << 18
 #: Whether a character is white space; none is from the last entry on.
 SPACES = np.array([chr(c).isspace() for c in range(0x3002)])
 
@@ -111,35 +117,73 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 
 
-def _range_slots(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Slot of each range of characters."""
-    values = (chars.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return arrays.range_hashes(values, starts, ends) % np.uint64(SLOTS)
+def _chars(text: str) -> np.ndarray:
+    """Code points, in one byte each if they fit."""
+    try:
+        return np.frombuffer(text.encode("latin-1"), np.uint8)
+    except UnicodeEncodeError:
+        return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _chars(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def _slots(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Slot of each word chars[start:end], by its length and last characters."""
+    sizes = ends - starts
+    mixed = sizes.astype(np.uint64)
+    for back in range(1, SLOT_CHARS + 1):
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed += chars.take(ends - back, mode="clip") * (sizes >= back)
+    return (mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
 
 
+@lru_cache(1 << 16)
 def _pattern_hash(pattern: str) -> int:
     """Hash of a pattern; its remainder by SLOTS is the slot of the pattern's last word."""
     word = _chars(pattern.rsplit(" ", 1)[-1])
-    return _hash(pattern) // SLOTS * SLOTS + int(_range_slots(word, np.array([0]), np.array([len(word)]))[0])
+    return _hash(pattern) // SLOTS * SLOTS + int(_slots(word, np.array([0]), np.array([len(word)]))[0])
 
 
 def _after_marked(folded: str, marked: np.ndarray) -> list[int]:
     """Starts of the tokens whose pattern ends in a marked word, all found at once."""
     chars = _chars(folded)
-    space = SPACES[np.minimum(chars, len(SPACES) - 1)]
-    inside = ~space & (chars != ord("=")) & (chars != ord(":"))
-    at = np.arange(len(chars))
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
-    last = np.maximum.accumulate(np.where(space, -1, at))[starts - 1]
-    near = (last >= 0) & (last >= starts - CONTEXT_CHARS)
-    starts, last = starts[near], last[near]
-    begins = np.maximum.accumulate(np.where(space, at + 1, 0))[last]
-    slots = _range_slots(chars, np.maximum(begins, starts - CONTEXT_CHARS), last + 1)
-    return starts[marked[slots] > 0].tolist()
+    space = np.ones(len(chars) + 2, bool)
+    space[1:-1] = SPACES[chars if chars.itemsize == 1 else np.minimum(chars, len(SPACES) - 1)]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    firsts, ends = edges[::2], edges[1::2]
+    # Most tokens are preceded by a whole word, and some by the = or : that they follow.
+    starts, begins, ends = firsts[1:], firsts[:-1], ends[:-1]
+    if "=" in folded or ":" in folded:
+        sign = (chars == ord("=")) | (chars == ord(":"))
+        inner = np.flatnonzero(sign[:-1] & ~sign[1:] & ~space[2:-1]) + 1
+        whole = ~sign[starts]
+        starts, begins, ends = (
+            np.concatenate((of_words[whole], of_inner))
+            for of_words, of_inner in ((starts, inner), (begins, firsts[np.searchsorted(firsts, inner, "right") - 1]), (ends, inner)))
+    near = starts - begins <= CONTEXT_CHARS
+    if not near.all():
+        near = ends > starts - CONTEXT_CHARS
+        starts, begins, ends = starts[near], np.maximum(begins, starts - CONTEXT_CHARS)[near], ends[near]
+    return np.sort(starts[marked[_slots(chars, begins, ends)] > 0]).tolist()
+
+
+def _after_marked_each(folded: list[str], marked: np.ndarray) -> Iterator[list[int]]:
+    """The same for several texts; they are set so far apart that no pattern reaches from one into the next."""
+    starts = np.array(_after_marked((" " * CONTEXT_CHARS).join(folded), marked), np.int64)
+    firsts = [*accumulate((len(text) + CONTEXT_CHARS for text in folded), initial=0)]
+    cuts = np.searchsorted(starts, firsts).tolist()
+    return ((starts[a:b] - first).tolist() for first, a, b in zip(firsts, cuts, cuts[1:]))
+
+
+def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Consecutive texts with about BLOCK_CHARS characters together."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text)
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def _starts(text: str) -> Iterator[int]:
@@ -197,27 +241,27 @@ def mentions(docs: DataFrame, wanted: DataFrame, by: str, key: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, marked_upper = (np.frombuffer(table, np.uint8) for table in shared.value)
+        marked, marked_upper = shared.value
         for batch in batches:
-            rows, out = [], []
-            for row, value in enumerate(batch.column(1)):
-                value, taken, i = value.as_py() or "", None, 0
-                folded = _folded(value)
-                if by_pattern:
-                    starts = [x for x in _after_marked(folded, marked) if marked_upper[_hash(_pattern(folded, x)) // SLOTS % SLOTS]]
-                else:
-                    starts = _starts(value)
-                for start, end in _tokens(value, starts):
-                    if not by_pattern and not marked[_hash(value[start:end]) % SLOTS]:
-                        continue
-                    if taken is None:
-                        taken = sorted((s, e) for _, s, e in fixed_formats(value))
-                    while i < len(taken) and taken[i][1] <= start:
-                        i += 1
-                    pattern = _pattern(folded, start)
-                    if pattern and not (i < len(taken) and taken[i][0] < end):
-                        rows.append(row)
-                        out.append((_pattern_hash(pattern), _hash(value[start:end]), start, end))
+            rows, out, row = [], [], -1
+            for block in _blocks(value.as_py() or "" for value in batch.column(1)):
+                all_folded = [_folded(value) for value in block]
+                all_starts = _after_marked_each(all_folded, np.frombuffer(marked, np.uint8)) if by_pattern else map(_starts, block)
+                for value, folded, starts in zip(block, all_folded, all_starts):
+                    row, taken, i = row + 1, None, 0
+                    if by_pattern:
+                        starts = [x for x in starts if marked_upper[_hash(_pattern(folded, x)) // SLOTS % SLOTS]]
+                    for start, end in _tokens(value, starts):
+                        if not by_pattern and not marked[_hash(value[start:end]) % SLOTS]:
+                            continue
+                        if taken is None:
+                            taken = sorted((s, e) for _, s, e in fixed_formats(value))
+                        while i < len(taken) and taken[i][1] <= start:
+                            i += 1
+                        pattern = _pattern(folded, start)
+                        if pattern and not (i < len(taken) and taken[i][0] < end):
+                            rows.append(row)
+                            out.append((_pattern_hash(pattern), _hash(value[start:end]), start, end))
             columns = np.array(out, np.int64).reshape(-1, 4).T
             yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns)], [key, "pattern", "instance", "start", "end"])
 

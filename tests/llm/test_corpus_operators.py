@@ -174,6 +174,18 @@ def test_words_before_tokens_are_found_at_once():
         assert identifiers._after_marked(folded, marked) == want
 
 
+def test_short_texts_are_searched_together(monkeypatch):
+    """Every text gets its own places, and the search runs once for all of a block."""
+    texts = ["", "mail a", "b", " mail", "c mail d", "東 mail e:f", "mail", "=g"]
+    marked = np.zeros(identifiers.SLOTS, np.uint8)
+    marked[[identifiers._pattern_hash(p) % identifiers.SLOTS for p in ("mail", "e:", "=")]] = 1
+    want, calls, search = [identifiers._after_marked(t, marked) for t in texts], [], identifiers._after_marked
+    assert want == [[], [5], [], [], [7], [7, 9], [], [1]]
+    monkeypatch.setattr(identifiers, "_after_marked", lambda *args: calls.append(1) or search(*args))
+    assert list(identifiers._after_marked_each(texts, marked)) == want and len(calls) == 1
+    assert [t for block in identifiers._blocks(texts * 3) for t in block] == texts * 3 and len(list(identifiers._blocks(texts * 3))) == 1
+
+
 def test_contexts_discover_identifiers(spark):
     """Most numbers after 'call me' are phone numbers; the made-up local ones are found by their context."""
     texts = [f"please call me +4930{i:07d} today" for i in range(40)] + [f"please call me 0{i:06d} today" for i in range(10)] + ["item 1234567 sold"] * 30
