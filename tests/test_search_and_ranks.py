@@ -66,3 +66,13 @@ def test_page_rank_solves_its_equations(spark, sf0001):
     cells = spark.createDataFrame([(1, 1, 5), (1, 2, -1), (3, 2, 2)], "i bigint, j bigint, v bigint")
     small = {r.idx: r["rank"] for r in matrix.page_rank(cells).collect()}
     assert small == pytest.approx(exact_ranks({(1, 1), (1, 2), (3, 2)})) and matrix.page_rank(cells.where("false")).collect() == []
+
+
+def test_rank_steps_leave_out_links_to_ends(spark, monkeypatch):
+    """Only 1 and 2 link on; the links to the ends 3, 4 and 5 are followed once, after all steps."""
+    links, followed, pass_on = {(1, 2), (2, 1), (1, 3), (2, 4), (2, 5)}, [], matrix._pass_on
+    monkeypatch.setattr(matrix, "_pass_on", lambda *args: followed.append(args[0]) or pass_on(*args))
+    cells = spark.createDataFrame([(i, j, 1) for i, j in links], "i bigint, j bigint, v bigint")
+    assert {r.idx: r["rank"] for r in matrix.page_rank(cells).collect()} == pytest.approx(exact_ranks(links))
+    assert {(r.i, r.j) for r in followed[0].collect()} == {(1, 2), (2, 1)}
+    assert {(r.i, r.j) for r in followed[-1].collect()} == {(1, 3), (2, 4), (2, 5)} and followed[0] is followed[-2]
